@@ -56,3 +56,13 @@ def parse_fetch_time(col: Column | str) -> Column:
 def day_of(ts: Column | str) -> Column:
     """Calendar day of a TIMESTAMP_NTZ."""
     return F.to_date(F.col(ts) if isinstance(ts, str) else ts)
+
+
+def nanos_to_timestamp(ns: Column | str) -> Column:
+    """Epoch nanoseconds to a timestamp, truncated toward the past to the microsecond.
+
+    Integer arithmetic only (no double rounding), so values near 2^63 stay exact.
+    """
+    n = F.col(ns) if isinstance(ns, str) else ns
+    micros = (n - F.pmod(n, F.lit(1000))) / F.lit(1000)
+    return F.timestamp_micros(micros.cast("bigint"))

@@ -7,15 +7,32 @@ from pyspark.sql import functions as F
 
 DAILY_KEYS = ["event_date", "latitude", "longitude"]
 
+# Sums run in exact decimal arithmetic (values rounded to 12 places, far below the feed's
+# precision) and are rounded to double once, so a mart row does not depend on how rows were
+# partitioned or in which order they were added: incremental upkeep, streaming upkeep and a
+# full rebuild give identical rows.
+EXACT_TYPE = "decimal(38,12)"
+
+
+def exact_sum(name: str):
+    """Sum of a double column, exact in decimal, rounded once to double; NULL if none."""
+    return F.sum(F.col(name).cast(EXACT_TYPE)).cast("double")
+
+
+def exact_avg(name: str):
+    """Mean of a double column from its exact sum; NULL when every value is NULL."""
+    return F.try_divide(exact_sum(name), F.count(name).cast("double"))
+
+
 # The mart's measures, in column order: (name, aggregate over staged rows).
 DAILY_MEASURES = [
     ("max_temperature_2m", lambda: F.max("temperature_2m")),
     ("min_temperature_2m", lambda: F.min("temperature_2m")),
-    ("avg_temperature_2m", lambda: F.avg("temperature_2m")),
-    ("avg_humidity", lambda: F.avg("relative_humidity_2m")),
+    ("avg_temperature_2m", lambda: exact_avg("temperature_2m")),
+    ("avg_humidity", lambda: exact_avg("relative_humidity_2m")),
     ("max_wind_speed", lambda: F.max("wind_speed_10m")),
-    ("total_precipitation", lambda: F.sum("precipitation")),
-    ("avg_surface_pressure", lambda: F.avg("surface_pressure")),
+    ("total_precipitation", lambda: exact_sum("precipitation")),
+    ("avg_surface_pressure", lambda: exact_avg("surface_pressure")),
     ("hourly_records", lambda: F.count(F.lit(1))),
     ("last_fetched_at", lambda: F.max("fetched_at")),
 ]
@@ -39,8 +56,8 @@ def headline_kpis(mart: DataFrame) -> DataFrame:
     when every value is NULL. Values are not rounded.
     """
     return mart.agg(
-        F.avg("avg_temperature_2m").alias("avg_daily_temperature"),
+        exact_avg("avg_temperature_2m").alias("avg_daily_temperature"),
         F.max("max_wind_speed").alias("max_wind_speed"),
-        F.coalesce(F.sum("total_precipitation"), F.lit(0.0)).alias("total_precipitation"),
+        F.coalesce(exact_sum("total_precipitation"), F.lit(0.0)).alias("total_precipitation"),
         F.count(F.lit(1)).alias("mart_rows"),
     )

@@ -70,12 +70,12 @@ def typed_projection(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return raw.select(*exprs, *[F.col(k) for k in keep])
 
 
-def winner_order(has_load_id: bool = True) -> list:
+def winner_order(has_load_id: bool = True, slot_text: str = "__slot_text") -> list:
     """Latest fetch first (NULL last), then the later load, then stable tie breakers."""
     order = [F.col("fetched_at").desc_nulls_last()]
     if has_load_id:
         order.append(F.col("_load_id").desc_nulls_last())
-    order += [F.col("__slot_text").asc_nulls_last(), F.col("temperature_2m").asc_nulls_last(),
+    order += [F.col(slot_text).asc_nulls_last(), F.col("temperature_2m").asc_nulls_last(),
               F.col("relative_humidity_2m").asc_nulls_last()]
     return order
 
@@ -86,23 +86,24 @@ def keyed(typed: DataFrame) -> DataFrame:
             .withColumn("event_date", day_of("event_ts")))
 
 
-def stage_weather(raw: DataFrame, keep_load_id: bool = False) -> DataFrame:
+# Columns a stored staged table keeps beyond the view, so later merges pick the same winner.
+TIEBREAK_COLUMNS = ["_load_id", "_slot_text"]
+
+
+def stage_weather(raw: DataFrame, keep_tiebreak: bool = False) -> DataFrame:
     """Staged readings: one row per (event_ts, latitude, longitude), the latest fetch winning.
 
-    With ``keep_load_id`` the winner's ``_load_id`` is kept as a last column, which stored
-    staged tables need to decide later merges exactly as a full rebuild would.
+    With ``keep_tiebreak`` the winner's ``_load_id`` and raw slot text are kept as last
+    columns; a stored staged table needs them to decide later merges exactly as a full
+    rebuild would.
     """
-    has_load_id = "_load_id" in raw.columns
-    keep = ("_load_id", "event_time") if has_load_id else ("event_time",)
-    typed = typed_projection(raw_null_filter(raw), keep=keep).withColumnRenamed(
-        "event_time", "__slot_text")
-    latest = latest_per_key(typed, SLOT_KEYS, winner_order(has_load_id))
-    out = keyed(latest.drop("__slot_text"))
-    cols = STAGED_COLUMNS + (["_load_id"] if keep_load_id and has_load_id else [])
-    if keep_load_id and not has_load_id:
-        out = out.withColumn("_load_id", F.lit(None).cast("bigint"))
-        cols = STAGED_COLUMNS + ["_load_id"]
-    return out.select(*cols)
+    if "_load_id" not in raw.columns:
+        raw = raw.withColumn("_load_id", F.lit(None).cast("bigint"))
+    typed = typed_projection(raw_null_filter(raw), keep=("_load_id", "event_time")).withColumnRenamed(
+        "event_time", "_slot_text")
+    latest = latest_per_key(typed, SLOT_KEYS, winner_order(True, "_slot_text"))
+    out = keyed(latest)
+    return out.select(*STAGED_COLUMNS, *(TIEBREAK_COLUMNS if keep_tiebreak else []))
 
 
 def register_staging_view(spark: SparkSession, raw: DataFrame, name: str = STAGING_VIEW) -> DataFrame:

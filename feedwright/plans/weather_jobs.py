@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.functions.casts import text_to_bigint, text_to_double
-from feedwright.functions.text import double_text
 from feedwright.operators import reports
 from feedwright.operators.rollup import daily_rollup, headline_kpis
 from feedwright.plans import weather
@@ -111,23 +110,11 @@ def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return weather.surrogate_keys(_raw(spark, source_dir))
 
 
-def lenient_casts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Measure text with bad values cast leniently.
+def cast_measure_text(texts: DataFrame) -> DataFrame:
+    """Lenient casts of measure text: humidity rounds to bigint, temperature reads as double.
 
-    The text is derived from the table: humidity as decimal text, made fractional ('.6'
-    appended) for loads with id mod 5 = 1 and unreadable ('x') for id mod 5 = 2, and
-    temperature in shortest round-trip form ('NaN' for NaN).
+    Takes columns ``humidity_text`` and ``temperature_text`` (other columns pass through).
+    Bad values ('x', 'NaN', blanks) become NULL; '85.6' rounds half away from zero to 86.
     """
-    raw = _raw(spark, source_dir).where(F.col("relative_humidity_2m").isNotNull())
-    base = F.col("relative_humidity_2m").cast("string")
-    phase = F.pmod(F.col("_load_id"), F.lit(5))
-    humidity_text = (F.when(phase == 1, F.concat(base, F.lit(".6")))
-                     .when(phase == 2, F.lit("x")).otherwise(base))
-    temperature_text = (F.when(F.isnan("temperature_2m"), F.lit("NaN"))
-                        .otherwise(double_text("temperature_2m")))
-    texts = raw.select("_load_id", humidity_text.alias("humidity_text"),
-                       temperature_text.alias("temperature_text"))
-    return texts.select("_load_id", "humidity_text",
-                        text_to_bigint("humidity_text").alias("humidity"),
-                        "temperature_text",
-                        text_to_double("temperature_text").alias("temperature"))
+    return texts.withColumn("humidity", text_to_bigint("humidity_text")).withColumn(
+        "temperature", text_to_double("temperature_text"))
