@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedwright.operators.latest import latest_per_key
+from feedwright.operators.partitioning import spread
 from feedwright.operators.ranking import global_rank
 from feedwright.operators.rollup import daily_rollup
 from feedwright.plans import weather
@@ -92,9 +93,11 @@ def land_responses(responses: DataFrame, table: LoadTable, quarantine_path: str,
     Returns one receipt per response: response_id, status ('appended' or 'quarantined'),
     rows_written and load_seq (rank among appended responses in landed order).
     """
-    spark = responses.sparkSession
-    classified = fp.classify(responses)
-    fp.quarantine(responses).write.mode("append").parquet(quarantine_path)
+    classified = fp.classify(spread(responses)).checkpoint()  # parse every body once
+    (classified.where(F.col("reason").isNotNull())
+     .select("response_id", "location_id", "fetched_at", "reason",
+             F.length("body").cast("int").alias("body_chars"))
+     .write.mode("append").parquet(quarantine_path))
     good = classified.where(F.col("reason").isNull()).drop("reason")
     ranked = global_rank(good, landed_order(), "load_seq")
     if not table.exists():

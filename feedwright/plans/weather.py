@@ -17,6 +17,7 @@ from feedwright.functions.keys import md5_hex, slot_key_text
 from feedwright.functions.timeparse import day_of, parse_fetch_time, parse_slot_time
 from feedwright.operators import quality
 from feedwright.operators.latest import latest_per_key
+from feedwright.operators.partitioning import spread
 from feedwright.operators.rollup import daily_rollup
 
 RAW_COLUMNS = [
@@ -99,7 +100,7 @@ def stage_weather(raw: DataFrame, keep_tiebreak: bool = False) -> DataFrame:
     """
     if "_load_id" not in raw.columns:
         raw = raw.withColumn("_load_id", F.lit(None).cast("bigint"))
-    typed = typed_projection(raw_null_filter(raw), keep=("_load_id", "event_time")).withColumnRenamed(
+    typed = typed_projection(spread(raw_null_filter(raw)), keep=("_load_id", "event_time")).withColumnRenamed(
         "event_time", "_slot_text")
     latest = latest_per_key(typed, SLOT_KEYS, winner_order(True, "_slot_text"))
     out = keyed(latest)

@@ -42,8 +42,12 @@ def _mart(spark: SparkSession, source_dir: str) -> DataFrame:
 def model_build_and_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the staging view and the mart table, then report all nine assertions."""
     raw = _raw(spark, source_dir)
-    staged = weather.register_staging_view(spark, raw)
-    mart = daily_weather_mart(spark, source_dir)
+    weather.register_staging_view(spark, raw)
+    # The view stays lazy for its readers; the checks and the mart share one materialised copy.
+    staged = weather.stage_weather(raw).checkpoint()
+    path = f"{run_dir(spark, 'warehouse')}/{weather.MART_TABLE}"
+    mart = weather.build_daily_mart(staged, path)
+    mart.createOrReplaceTempView(weather.MART_TABLE)
     return weather.check_suite(raw, staged, mart)
 
 
