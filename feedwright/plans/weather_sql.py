@@ -90,6 +90,9 @@ union all select 'mart', 'longitude', cast(count(*) filter (where longitude is n
 union all select 'mart', 'hourly_records', cast(count(*) filter (where hourly_records is null) as bigint) from mart
 """
 
+CHECK_NOT_NULL_WITH_PASSED_SQL = ("select relation, column_name, failures, failures = 0 as passed from ("
+                                  + CHECK_NOT_NULL_SQL + ")")
+
 CHECK_UNIQUE_SQL = _STAGED_CTE + """
 select event_id, cast(count(*) as bigint) as occurrences from staged
 where event_id is not null group by event_id having count(*) > 1"""
