@@ -71,13 +71,18 @@ def typed_projection(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return raw.select(*exprs, *[F.col(k) for k in keep])
 
 
+# Remaining tie breakers, so that rows tied on fetch and load resolve the same way every run.
+TIEBREAK_MEASURES = ["temperature_2m", "relative_humidity_2m", "wind_speed_10m", "precipitation",
+                     "surface_pressure", "weather_code", "timezone"]
+
+
 def winner_order(has_load_id: bool = True, slot_text: str = "__slot_text") -> list:
     """Latest fetch first (NULL last), then the later load, then stable tie breakers."""
     order = [F.col("fetched_at").desc_nulls_last()]
     if has_load_id:
         order.append(F.col("_load_id").desc_nulls_last())
-    order += [F.col(slot_text).asc_nulls_last(), F.col("temperature_2m").asc_nulls_last(),
-              F.col("relative_humidity_2m").asc_nulls_last()]
+    order += [F.col(slot_text).asc_nulls_last()]
+    order += [F.col(c).asc_nulls_last() for c in TIEBREAK_MEASURES]
     return order
 
 

@@ -42,7 +42,10 @@ with src as (
   select *, row_number() over (
     partition by event_ts, latitude, longitude
     order by fetched_at desc nulls last, _load_id desc nulls last, raw_slot_text asc nulls last,
-             temperature_2m asc nulls last, relative_humidity_2m asc nulls last) as rn
+             temperature_2m asc nulls last, relative_humidity_2m asc nulls last,
+             wind_speed_10m asc nulls last, precipitation asc nulls last,
+             surface_pressure asc nulls last, weather_code asc nulls last,
+             timezone asc nulls last) as rn
   from typed
 ), staged as (
   select event_ts, temperature_2m, relative_humidity_2m, wind_speed_10m, precipitation,
