@@ -110,10 +110,13 @@ class WindowHash:
         return mixed((self.sums[start + length] - self.sums[start]) * lifted)
 
 
-def words_of(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the runs of bytes that aren't ASCII white space."""
-    word = np.ones(len(data) + 2, bool)
-    word[0] = word[-1] = False
-    word[1:-1] = (data != 32) & ((data < 9) | (data > 13))
-    edges = np.flatnonzero(word[1:] != word[:-1])
-    return edges[::2], edges[1::2]
+def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of all words: runs of bytes that aren't ASCII white space, cut at row ``offsets``."""
+    word = (data != 32) & ((data < 9) | (data > 13))
+    first, last = word.copy(), word.copy()
+    first[1:] &= ~word[:-1]
+    last[:-1] &= ~word[1:]
+    cuts = offsets[(offsets > 0) & (offsets < len(data))]
+    first[cuts] = word[cuts]
+    last[cuts - 1] = word[cuts - 1]
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
