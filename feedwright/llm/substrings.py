@@ -208,11 +208,14 @@ def repeated_bytes(texts: DataFrame, length: int) -> DataFrame:
     found = sample_places(texts, length, n_bytes).groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
     marked = saved(texts.join(found.join(copies.where("later"), "doc_id", "left_anti"), "doc_id"), "marked-texts")
     places = saved(surroundings(marked, length), "surroundings")
-    equal = places.groupBy("name_a", "name_b").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("one"))
-    branching = places.groupBy("sample").agg(F.min("name_a").alias("a"), F.max("name_a").alias("b")).where("a != b").select("sample", F.lit(True).alias("branches"))
-    judged = saved(places.join(equal, ["name_a", "name_b"]).join(branching, "sample", "left").select(
-        "doc_id", "start", "size", (F.col("n") > 1).alias("repeated"),
-        (F.col("branches").isNotNull() & ((F.col("n") == 1) | (F.struct("doc_id", "start") == F.col("one")))).alias("open")), "judged")
+    # Saved before the joins back, so that adaptive execution can split a hot name there.
+    equal = saved(places.groupBy("name_a", "name_b").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("one"))
+                  .where("n > 1").drop("n"), "equal-surroundings")
+    branching = saved(places.groupBy("sample").agg(F.min("name_a").alias("a"), F.max("name_a").alias("b")).where("a != b")
+                      .select("sample", F.lit(True).alias("branches")), "branching-samples")
+    judged = saved(places.join(equal, ["name_a", "name_b"], "left").join(branching, "sample", "left").select(
+        "doc_id", "start", "size", F.col("one").isNotNull().alias("repeated"),
+        (F.col("branches").isNotNull() & (F.struct("doc_id", "start") == F.coalesce("one", F.struct("doc_id", "start")))).alias("open")), "judged")
 
     opened = judged.where("open").groupBy("doc_id").agg(F.collect_set(F.struct("start", "size")).alias("spans"))
     suffixes = suffix_places(marked.drop("places").join(opened, "doc_id"), length, judged.where("open").count() * PERIOD // 4)

@@ -67,16 +67,23 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
             yield pa.RecordBatch.from_pydict({c: found[c] for c in ("doc_id", "start", "edges", "anchor", "name_a", "name_b")})
 
     paths = saved(texts.mapInArrow(compact, f"doc_id long, start long, edges long, anchor long, {NAME}"), "paths")
-    # Both aggregates are combined before their shuffles, so an anchor in a third of all documents
-    # sends one row a task; the joins back can be split by adaptive execution.
-    anchors = (paths.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
-                                           (F.min("name_a") != F.max("name_a")).alias("branches"))
-               .where("first < last").select("anchor", "first", "branches"))
+    # Aggregates are combined before their shuffles, so an anchor in a third of all documents sends
+    # one row a task. They are saved before the joins back: adaptive execution can split a hot key
+    # only where both sides are shuffled for the join itself.
+    anchors = saved(paths.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
+                                                (F.min("name_a") != F.max("name_a")).alias("branches"))
+                    .where("first < last").select("anchor", "first", "branches"), "anchors")
     shared = saved(paths.join(anchors, "anchor").drop("anchor"), "shared-paths")
     simple = shared.where("NOT branches AND doc_id > first").select("doc_id", "start", "edges")
     branching = shared.where("branches").drop("first", "branches")
-    firsts = branching.groupBy("name_a", "name_b").agg(F.min("doc_id").alias("first"))
-    judged = saved(branching.join(firsts, ["name_a", "name_b"]).select("doc_id", "start", "edges", (F.col("doc_id") == F.col("first")).alias("open")), "judged-paths")
+
+    def in_several(names: DataFrame) -> DataFrame:
+        """The names that more than one document has, and the first of these."""
+        ends = names.groupBy("name_a", "name_b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        return saved(ends.where("first < last").drop("last"), "names")
+
+    judged = saved(branching.join(in_several(branching), ["name_a", "name_b"], "left").select(
+        "doc_id", "start", "edges", (F.col("doc_id") <= F.coalesce("first", "doc_id")).alias("open")), "judged-paths")
 
     def edges(batches):
         for batch in slices(batches, "text", SLICE):
@@ -91,8 +98,7 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
 
     opened = judged.where("open").groupBy("doc_id").agg(F.collect_set(F.struct("start", "edges")).alias("opened"))
     single = saved(texts.join(opened, "doc_id").mapInArrow(edges, f"doc_id long, start long, {NAME}"), "edges")
-    known = single.groupBy("name_a", "name_b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    later = single.join(known, ["name_a", "name_b"]).where("doc_id > first").select("doc_id", "start", F.lit(1).cast("long").alias("edges"))
+    later = single.join(in_several(single), ["name_a", "name_b"]).where("doc_id > first").select("doc_id", "start", F.lit(1).cast("long").alias("edges"))
     return (simple.union(judged.where("NOT open").drop("open")).union(later)
             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "edges")).alias("spans")))
 
