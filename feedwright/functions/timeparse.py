@@ -64,5 +64,4 @@ def nanos_to_timestamp(ns: Column | str) -> Column:
     Integer arithmetic only (no double rounding), so values near 2^63 stay exact.
     """
     n = F.col(ns) if isinstance(ns, str) else ns
-    micros = (n - F.pmod(n, F.lit(1000))) / F.lit(1000)
-    return F.timestamp_micros(micros.cast("bigint"))
+    return F.timestamp_micros(F.call_function("div", n - F.pmod(n, F.lit(1000)), F.lit(1000)))

@@ -3,7 +3,8 @@
 ``Window.orderBy(...)`` with no partition moves every row into one task. Here rows are range
 partitioned (balanced by sampling), each partition numbers its own rows after a local sort,
 and each partition's offset is the prefix sum of the partition sizes - a table with one row
-per partition, small by construction and broadcast.
+per partition, small by construction and broadcast. The partitioned rows are checkpointed before
+both parts read them: range bounds are sampled anew for each plan, and would differ.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
     # monotonically_increasing_id = (partition id << 33) + row index within the partition.
     tagged = ordered.withColumn("__mid", F.monotonically_increasing_id())
     tagged = (tagged.withColumn("__part", F.shiftright(F.col("__mid"), 33))
-              .withColumn("__local", F.col("__mid") - F.shiftleft(F.col("__part"), 33)))
+              .withColumn("__local", F.col("__mid") - F.shiftleft(F.col("__part"), 33))).checkpoint()
     sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))
     offsets = sizes.select(
         "__part",

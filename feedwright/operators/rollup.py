@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 DAILY_KEYS = ["event_date", "latitude", "longitude"]
 
-# Sums run in exact decimal arithmetic (values rounded to 12 places, far below the feed's
-# precision) and are rounded to double once, so a mart row does not depend on how rows were
-# partitioned or in which order they were added: incremental upkeep, streaming upkeep and a
-# full rebuild give identical rows.
+# Sums run in exact decimal arithmetic to 12 places and are rounded to double once, so a mart row
+# does not depend on how rows were partitioned or in which order they were added: incremental
+# upkeep, streaming upkeep and a full rebuild give identical rows. What a value has beyond those
+# places (nothing at the feed's precision), and values that no decimal holds, are added as doubles.
 EXACT_TYPE = "decimal(38,12)"
 
 
 def exact_sum(name: str):
-    """Sum of a double column, exact in decimal, rounded once to double; NULL if none."""
-    return F.sum(F.col(name).cast(EXACT_TYPE)).cast("double")
+    """Sum of a number column, exact in decimal, rounded once to double; NULL if none."""
+    exact = F.coalesce(F.col(name).try_cast(EXACT_TYPE), F.lit(0).cast(EXACT_TYPE))
+    return F.sum(exact).cast("double") + F.sum(F.col(name) - exact.cast("double"))
 
 
 def exact_avg(name: str):

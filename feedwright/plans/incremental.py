@@ -86,13 +86,13 @@ def _replace_days(df: DataFrame, path: str) -> None:
 
 def write_full_staged(raw: DataFrame, staged_path: str) -> None:
     """Build a stored staged table from scratch."""
-    weather.stage_weather(raw, keep_tiebreak=True).write.mode("overwrite").partitionBy(
+    weather.stage_weather(raw, keep_tiebreak=True).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
         "event_date").parquet(staged_path)
 
 
 def write_full_mart(staged: DataFrame, mart_path: str) -> None:
     """Build a stored daily mart from scratch, partitioned by day."""
-    daily_rollup(staged).select(*DAILY_COLUMNS).write.mode("overwrite").partitionBy(
+    daily_rollup(staged).select(*DAILY_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
         "event_date").parquet(mart_path)
 
 

@@ -130,7 +130,7 @@ class LoadTable:
             raise ValueError(f"columns {unknown} are not in table {self.name}; add them first")
         aligned = align(df, schema)
         tagged = (aligned.withColumn(LOAD_ID, F.lit(load_id).cast("bigint"))
-                  .withColumn(LOADED_AT, F.lit(loaded_at).cast("timestamp"))
+                  .withColumn(LOADED_AT, F.lit(utc(loaded_at)).cast("timestamp"))
                   .withColumn(LOAD_DATE, F.to_date(F.col(LOADED_AT))))
         return write_loads(tagged, self.path)
 
@@ -140,12 +140,22 @@ class LoadTable:
         return write_loads(align(tagged, schema), self.path)
 
 
+def utc(moment: dt.datetime) -> dt.datetime:
+    """A time without a zone is UTC, whatever the zone of the machine."""
+    return moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc)
+
+
+def quoted(name: str) -> str:
+    """A column name as a reference, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def align(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select ``schema``'s columns from ``df`` by name, NULL for absent ones, cast to type."""
     cols = []
     for f in schema.fields:
         if f.name in df.columns:
-            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+            cols.append(F.col(quoted(f.name)).cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return df.select(*cols)
@@ -194,7 +204,7 @@ def as_of_load(df: DataFrame, load_id: int) -> DataFrame:
 
 def resolve_time(df: DataFrame, as_of: dt.datetime) -> int:
     """The greatest live load whose load time is at or before ``as_of``."""
-    hist = load_history(df).where(F.col("loaded_at") <= F.lit(as_of).cast("timestamp"))
+    hist = load_history(df).where(F.col("loaded_at") <= F.lit(utc(as_of)).cast("timestamp"))
     best = hist.agg(F.max("load_id")).first()[0]
     if best is None:
         raise KeyError(f"no load at or before {as_of}")
