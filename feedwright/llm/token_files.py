@@ -12,6 +12,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from feedwright.llm.corpus import keyed_texts, read_documents
 from feedwright.session import run_dir
 
 IDS_FRAME, SEEK_FRAME, SEEK_END = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
-MOST_WORDS = 300_000  # encoded words that a worker remembers
+MOST_WORDS = 1_200_000  # encoded words that a worker remembers
 
 
 class WordIds(dict):
@@ -55,6 +56,12 @@ class WordIds(dict):
         return b"".join([self[w] for w in words])
 
 
+@lru_cache(maxsize=1)
+def word_ids(vocabulary: str) -> WordIds:
+    """One memory of words for all tasks of a worker."""
+    return WordIds(vocabulary)
+
+
 class TokenFileWriter:
     def __init__(self, out):
         self.out, self.ids, self.table = out, [], []
@@ -119,7 +126,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, end_id: int, folder: str
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 if out is None:
                     store.create_dir(top, recursive=True)
-                    words, draft = WordIds(shared.value), f"{top}/_{task.taskAttemptId()}-{name}"
+                    words, draft = word_ids(shared.value), f"{top}/_{task.taskAttemptId()}-{name}"
                     out = store.open_output_stream(draft, compression=None)  # else the suffix decides
                     file = TokenFileWriter(out)
                 ids = words.encode(text.as_py()) + end
