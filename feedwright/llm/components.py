@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.llm.corpus import saved
+from feedwright.llm.corpus import discard, saved
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -25,6 +25,8 @@ def components(links: DataFrame) -> DataFrame:
         far = labels.select(F.col("id").alias("next"), F.col("component").alias("jump"))
         new = saved(near.join(far, "next").select("id", F.least("next", "jump").alias("component"),
                                                   (F.least("next", "jump") < F.col("component")).alias("changed")), "labels")
-        labels = new.select("id", "component")
+        discard(labels)
+        labels = new
         if new.where("changed").isEmpty():
-            return labels
+            discard(links)
+            return new.select("id", "component")

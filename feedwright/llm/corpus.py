@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import lru_cache
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.session import run_dir
+from feedwright.tables.fs import delete_own
 
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: The six ASCII white-space characters that separate words.
@@ -27,7 +29,17 @@ def keyed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                        ).where("doc_id IS NOT NULL")
 
 
-def saved(df: DataFrame, label: str, **partitioning: str) -> DataFrame:
+#: Folders that ``saved`` made in this process, by the table that reads them.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the folders of tables that ``saved`` returned, once nothing reads them any more."""
+    for table in tables:
+        delete_own(table.sparkSession, _folders.pop(table))
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to a new folder in the shared folder and read it back.
 
     Cuts the lineage: a lost executor costs only the step in progress. The shuffle files of the
@@ -41,7 +53,9 @@ def saved(df: DataFrame, label: str, **partitioning: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
 
 
 def buffers(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from feedwright.llm.corpus import WindowHash, buffers, byte_codes, keyed_texts, mixed, read_documents, saved, slices
+from feedwright.llm.corpus import WindowHash, buffers, byte_codes, discard, keyed_texts, mixed, read_documents, saved, slices
 
 PERIOD = 133
 #: A perfect difference set: every number from 1 to 132 is the difference of two members, modulo 133.
@@ -37,12 +38,20 @@ Named = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]  # names, bucket h
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """The lowest bytes of all 64-bit values, then the next ones: small numbers compress well that way."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit values in as few bytes each as the largest needs, after a byte that says how many.
+
+    The lowest bytes of all values stand together, then the next ones, so that they compress well.
+    """
+    most = int(np.bitwise_or.reduce(values.view(np.uint64))) if len(values) else 0
+    width = max(1, (most.bit_length() + 7) // 8)
+    return bytes([width]) + np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
 def _values(planes: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+    parts = np.frombuffer(planes, np.uint8, offset=1).reshape(planes[0], -1)
+    out = np.zeros((parts.shape[1], 8), np.uint8)
+    out[:, :planes[0]] = parts.T
+    return out.view(np.int64).ravel()
 
 
 def _send(block: list[Named], buckets: int) -> Iterator[pa.RecordBatch]:
@@ -89,20 +98,41 @@ def _sort_bucket(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
     return ids[hit], places[hit]
 
 
-def _by_document(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+def _to_groups(found: list[tuple[np.ndarray, np.ndarray]], groups: int) -> Iterator[pa.RecordBatch]:
+    """Pack places for groups of documents, so that a task sends a row for each group, not for each document."""
     ids, places = (np.concatenate(c) for c in zip(*found))
-    order = np.argsort(ids, kind="stable")
+    group = (mixed(ids.view(np.uint64)) % np.uint64(groups)).astype(np.int64)
+    order = np.lexsort((places, ids, group))
+    ids, places, group = ids[order], places[order], group[order]
+    cuts = np.concatenate([[0], np.flatnonzero(np.diff(group)) + 1, [len(group)]])
+    parts = [slice(a, b) for a, b in zip(cuts, cuts[1:]) if b > a]
+    if parts:
+        yield pa.RecordBatch.from_pydict({"group": [int(group[p.start]) for p in parts],
+                                          "ids": [_planes(np.diff(ids[p], prepend=0)) for p in parts],
+                                          "places": [_planes(np.diff(places[p], prepend=0)) for p in parts]})
+
+
+def _by_document(rows: list[dict]) -> pa.RecordBatch:
+    ids, places = (np.concatenate([np.cumsum(_values(r[c])) for r in rows]) for c in ("ids", "places"))
+    order = np.lexsort((places, ids))
     docs, first = np.unique(ids[order], return_index=True)
     ends = np.append(first, len(ids)).astype(np.int32)
     return pa.RecordBatch.from_arrays([pa.array(docs), pa.ListArray.from_arrays(pa.array(ends), pa.array(places[order]))], ["doc_id", "places"])
 
 
+def _runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[list[dict]]:
+    """Rows that follow one another with the same ``key``."""
+    for _, rows in groupby((batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows)), key=lambda r: r[key]):
+        yield list(rows)
+
+
 def repeated_places(texts: DataFrame, name: Callable[[pa.RecordBatch], Named], expected: int) -> DataFrame:
     """(doc_id, places): where the names that ``name`` gives to places in texts occur more than once.
 
-    A document can have several rows. ``expected`` is about the number of names, for the number of buckets.
+    Documents with such places have one row each. ``expected`` is about the number of names, for the number of buckets.
     """
     buckets = max(1, math.ceil(expected / BUCKET))
+    groups = max(1, buckets // 2)
 
     def send(batches):
         block, size = [], 0
@@ -116,22 +146,24 @@ def repeated_places(texts: DataFrame, name: Callable[[pa.RecordBatch], Named], e
             yield from _send(block, buckets)
 
     def sort(batches):
-        rows, found, size = [], [], 0
-        for row in (r for batch in batches for r in batch.to_pylist()):
-            if rows and rows[0]["bucket"] != row["bucket"]:
-                found.append(_sort_bucket(rows))
-                size, rows = size + len(found[-1][0]), []
-                if size >= BLOCK:
-                    yield _by_document(found)
-                    found, size = [], 0
-            rows.append(row)
-        if rows:
+        found, size = [], 0
+        for rows in _runs(batches, "bucket"):
             found.append(_sort_bucket(rows))
+            size += len(found[-1][0])
+            if size >= BLOCK:
+                yield from _to_groups(found, groups)
+                found, size = [], 0
         if found:
-            yield _by_document(found)
+            yield from _to_groups(found, groups)
+
+    def unpack(batches):
+        for rows in _runs(batches, "group"):
+            yield _by_document(rows)
 
     sent = texts.mapInArrow(send, "bucket long, names binary, ids binary, places binary, many binary")
-    return sent.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(sort, "doc_id long, places array<long>")
+    repeated = (sent.repartition("bucket").sortWithinPartitions("bucket")
+                .mapInArrow(sort, "group long, ids binary, places binary"))
+    return repeated.repartition("group").sortWithinPartitions("group").mapInArrow(unpack, "doc_id long, places array<long>")
 
 
 def _hashes(batch: pa.RecordBatch, seeds: tuple[int, ...]) -> tuple[list[WindowHash], np.ndarray]:
@@ -199,14 +231,17 @@ def suffix_places(opened: DataFrame, length: int, expected: int) -> DataFrame:
 
 def repeated_bytes(texts: DataFrame, length: int) -> DataFrame:
     """(doc_id, spans): for each document, (size, starts) of spans whose bytes all lie in repeated strings."""
-    about = saved(texts.select("doc_id", F.length("text").alias("size"), F.sha2("text", 256).alias("digest")), "digests")
+    about = saved(texts.select("doc_id", F.length("text").alias("size"), F.unhex(F.sha2("text", 256)).alias("digest")), "digests")
     n_bytes = about.agg(F.sum("size")).first()[0] or 0
     # Whole copies need no search: all their bytes go, and the first one stands for them in what follows.
-    copied = about.where(F.col("size") >= length).groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    copied = saved(about.where(F.col("size") >= length).groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+                   .where("n > 1"), "copied")
     copies = saved(about.join(copied, "digest").select("doc_id", "size", (F.col("doc_id") > F.col("first")).alias("later")).distinct(), "copies")
+    discard(about, copied)
 
-    found = sample_places(texts, length, n_bytes).groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
+    found = saved(sample_places(texts, length, n_bytes), "sample-places")
     marked = saved(texts.join(found.join(copies.where("later"), "doc_id", "left_anti"), "doc_id"), "marked-texts")
+    discard(found)
     places = saved(surroundings(marked, length), "surroundings")
     # Saved before the joins back, so that adaptive execution can split a hot name there.
     equal = saved(places.groupBy("name_a", "name_b").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("one"))
@@ -216,13 +251,18 @@ def repeated_bytes(texts: DataFrame, length: int) -> DataFrame:
     judged = saved(places.join(equal, ["name_a", "name_b"], "left").join(branching, "sample", "left").select(
         "doc_id", "start", "size", F.col("one").isNotNull().alias("repeated"),
         (F.col("branches").isNotNull() & (F.struct("doc_id", "start") == F.coalesce("one", F.struct("doc_id", "start")))).alias("open")), "judged")
+    discard(places, equal, branching)
 
     opened = judged.where("open").groupBy("doc_id").agg(F.collect_set(F.struct("start", "size")).alias("spans"))
     suffixes = suffix_places(marked.drop("places").join(opened, "doc_id"), length, judged.where("open").count() * PERIOD // 4)
+    suffixes = saved(suffixes, "suffix-places")
+    discard(marked)
     spans = (judged.where("repeated").groupBy("doc_id", "size").agg(F.collect_set("start").alias("starts"))
              .unionByName(suffixes.select("doc_id", F.lit(length).cast("long").alias("size"), F.col("places").alias("starts")))
              .unionByName(copies.select("doc_id", F.col("size").cast("long"), F.array(F.lit(0).cast("long")).alias("starts"))))
-    return saved(spans.groupBy("doc_id").agg(F.collect_list(F.struct("size", "starts")).alias("spans")), "repeated-bytes")
+    spans = saved(spans.groupBy("doc_id").agg(F.collect_list(F.struct("size", "starts")).alias("spans")), "repeated-bytes")
+    discard(judged, suffixes, copies)
+    return spans
 
 
 def drop_repeated_bytes(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from feedwright.llm.corpus import WindowHash, buffers, byte_codes, keyed_texts, read_documents, saved, slices, words_of
+from feedwright.llm.corpus import WindowHash, buffers, byte_codes, discard, keyed_texts, read_documents, saved, slices, words_of
 
 SLICE = 1 << 21  # bytes of text that are hashed at once
 NAME = "name_a long, name_b long"
@@ -74,6 +74,7 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
                                                 (F.min("name_a") != F.max("name_a")).alias("branches"))
                     .where("first < last").select("anchor", "first", "branches"), "anchors")
     shared = saved(paths.join(anchors, "anchor").drop("anchor"), "shared-paths")
+    discard(paths, anchors)
     simple = shared.where("NOT branches AND doc_id > first").select("doc_id", "start", "edges")
     branching = shared.where("branches").drop("first", "branches")
 
