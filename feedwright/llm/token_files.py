@@ -8,14 +8,17 @@ size and checksum of every frame). Plain zstandard tools can read such a file as
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import xxhash
 import zstandard
 from pyarrow import fs
@@ -24,17 +27,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from feedwright.llm.corpus import keyed_texts, read_documents
+from feedwright.llm.corpus import keyed_texts, read_documents, slices
 from feedwright.session import run_dir
 
 IDS_FRAME, SEEK_FRAME, SEEK_END = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 MOST_WORDS = 1_200_000  # encoded words that a worker remembers
+SLICE = 1 << 21  # bytes of text that are encoded together
+LATIN = re.compile("[a-z\u00df-\u00f6\u00f8-\u024f]+").fullmatch
+TOGETHER = 200  # pieces that are encoded as one text
 
 
 class WordIds(dict):
     """Ids (uint32 bytes) of words between white space, as the tokenizers library encodes them.
 
-    Only for vocabularies that ignore white space: there a text's ids are those of its words.
+    For vocabularies that ignore white space and case, split words by a pattern and end each piece
+    with a token in ``</w>``: there a text's ids are those of its words, and a word's are those of
+    its pieces. Most words share their pieces with others, so the library encodes each new piece
+    once, many in one text, which takes it a third of the time.
     """
 
     def __init__(self, vocabulary: str):
@@ -43,17 +52,60 @@ class WordIds(dict):
         self.library = Tokenizer.from_str(vocabulary)
         self.library.no_truncation()
         self.library.no_padding()
-
-    def encode(self, text: bytes) -> bytes:
-        words = text.split()
-        new = [w for w in set(words) if w not in self]
+        spec = json.loads(vocabulary)
+        self.split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        # None of them is all letters.
+        self.special = regex.compile("|".join(regex.escape(t["content"]) for t in spec["added_tokens"]) or r"(?!)")
+        tokens = self.library.get_vocab(with_added_tokens=True)
+        self.ends = np.zeros(max(tokens.values()) + 1, bool)
+        self.ends[[i for t, i in tokens.items() if t.endswith("</w>")]] = True
+        self.pieces: dict[str, bytes] = {}
+
+    def cut(self, word: str, low: str) -> list[str] | None:
+        """The pieces of a word, given in lower case too; None if the library must see it whole.
+
+        That is so for special tokens, invisible characters, and letters beyond the Latin ones,
+        which can combine with their neighbours.
+        """
+        if not low.isprintable() or (not low.isascii() and max(low) >= "\u0250") or self.special.search(word):
+            return None
+        return self.split.findall(low)
+
+    def learn(self, words: set[bytes]) -> None:
+        if len(self) > MOST_WORDS:
+            self.clear()
+            self.pieces.clear()
+        single, several, whole, pieces = [], [], [], self.pieces
+        for raw in words:
+            word = raw.decode("utf-8", "replace")
+            low = word.lower()
+            if LATIN(low):
+                single.append((raw, low))
+            elif (own := self.cut(word, low)) is None:
+                whole.append((raw, word))
+            else:
+                several.append((raw, own))
+        new = {p for _, p in single}.union(*(own for _, own in several))
+        new = [p for p in new if p not in pieces]
+        if new:
+            lines = [" ".join(new[i:i + TOGETHER]) for i in range(0, len(new), TOGETHER)]
+            ids = np.concatenate([np.array(x.ids, "<u4") for x in self.library.encode_batch(lines, add_special_tokens=False)])
+            stops, found = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist(), ids.tobytes()
+            pieces.update((p, found[a:b]) for p, a, b in zip(new, [0, *stops], stops))
+        self.update([(raw, pieces[p]) for raw, p in single])
+        self.update([(raw, b"".join([pieces[p] for p in own])) for raw, own in several])
+        found = self.library.encode_batch([word for _, word in whole], add_special_tokens=False)
+        self.update((raw, np.array(x.ids, "<u4").tobytes()) for (raw, _), x in zip(whole, found))
+
+    def encode(self, texts: Iterable[bytes]) -> Iterator[bytes]:
+        """Ids of each text; new words of all of them are learned together."""
+        split = [text.split() for text in texts]
+        words = set().union(*split)
+        new = {w for w in words if w not in self}
         if new:
-            if len(self) > MOST_WORDS:
-                self.clear()
-                new = list(set(words))
-            found = self.library.encode_batch([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            self.update((w, np.array(x.ids, "<u4").tobytes()) for w, x in zip(new, found))
-        return b"".join([self[w] for w in words])
+            self.learn(words if len(self) > MOST_WORDS else new)
+        for own in split:
+            yield b"".join([self[w] for w in own])
 
 
 @lru_cache(maxsize=1)
@@ -122,14 +174,14 @@ def write_token_files(docs: DataFrame, vocabulary: str, end_id: int, folder: str
         store, top = fs.FileSystem.from_uri(folder)
         task = TaskContext.get()
         name, out, tokens = f"part-{task.partitionId():06d}.zst", None, 0
-        for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                if out is None:
-                    store.create_dir(top, recursive=True)
-                    words, draft = word_ids(shared.value), f"{top}/_{task.taskAttemptId()}-{name}"
-                    out = store.open_output_stream(draft, compression=None)  # else the suffix decides
-                    file = TokenFileWriter(out)
-                ids = words.encode(text.as_py()) + end
+        for batch in slices(batches, "text", SLICE):
+            if out is None:
+                store.create_dir(top, recursive=True)
+                words, draft = word_ids(shared.value), f"{top}/_{task.taskAttemptId()}-{name}"
+                out = store.open_output_stream(draft, compression=None)  # else the suffix decides
+                file = TokenFileWriter(out)
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.encode(batch.column("text").to_pylist())):
+                ids += end
                 file.add(doc_id, ids)
                 tokens += len(ids) // 4
         if out is not None:

@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 
 import numpy as np
@@ -6,7 +7,7 @@ import zstandard
 from pyarrow import fs
 from tokenizers import Tokenizer
 
-from feedwright.llm.token_files import TokenFile, read_token_files, write_token_files
+from feedwright.llm.token_files import TokenFile, WordIds, read_token_files, write_token_files
 from tests.llm.conftest import ODD_TEXTS
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -33,6 +34,16 @@ def test_roundtrip(documents, word_salad, scratch):
     assert [f for f in store.get_file_info(fs.FileSelector(top)) if f.base_name.startswith("_")] == []
 
 
+def test_words_of_odd_characters():
+    """Ids are the library's own, whatever stands next to what."""
+    rng, words = random.Random(5), WordIds(open(VOCABULARY, encoding="utf-8").read())
+    odd = "aAbzZ'sSt'TlL19²¼.,!<|>İıſẞΣσςÀé\u0301\u0307J\u030c \u0085\u00a0\u00ad가ᄀ\u1161कि😀\x1c\x00 \n中ªǅ"
+    texts = ["".join(rng.choices(odd, k=rng.randrange(9))) + "<|endoftext|>x" * (i % 40 == 0) for i in range(5000)]
+    library = Tokenizer.from_file(VOCABULARY)
+    want = [np.array(library.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert list(words.encode(t.encode() for t in texts)) == want
+
+
 def test_empty_table(documents, scratch):
     files = write_token_files(documents([]), VOCABULARY, 1, scratch)
     assert read_token_files(scratch, files).count() == 0
