@@ -44,6 +44,25 @@ def text_to_bigint(col: Column | str) -> Column:
     return F.coalesce(exact, rounded)
 
 
+def whole_number(col: Column | str) -> Column:
+    """The 64-bit integer that decimal text states exactly (7, 7.00, 1.2e3); NULL for other text.
+
+    Works on the digits, since a double would round long numbers.
+    """
+    text = _col(col)
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(text, r"^([+-]?)(\d*)\.?(\d*)(?:[eE]([+-]?\d+))?$", i)
+
+    written = F.concat(part(2), part(3))
+    digits = F.regexp_replace(written, "0+$", "")
+    exponent = F.when(part(4) == "", F.lit(0)).otherwise(part(4).try_cast("int")).cast("bigint")
+    zeros = exponent - F.length(part(3)) + F.length(written) - F.length(digits)
+    exact = (F.when(digits == "", F.lit(0).cast("bigint"))
+             .when(zeros.between(0, 18), F.concat(part(1), digits, F.repeat(F.lit("0"), zeros.cast("int"))).try_cast("bigint")))
+    return F.when(text.rlike(DECIMAL_PATTERN), exact)
+
+
 def lenient(df: DataFrame, name: str, target: str) -> Column:
     """Cast column ``name`` of ``df`` to ``target`` ('double', 'bigint' or 'string') leniently.
 

@@ -19,7 +19,7 @@ from feedwright.plans import weather
 from feedwright.session import run_dir
 from feedwright.sources import forecast_payload as fp
 from feedwright.sources.feed_tables import read_feed_table
-from feedwright.tables.store import LOAD_DATE, LOAD_ID, LOADED_AT, LoadTable
+from feedwright.tables.store import LOAD_DATE, LOAD_ID, LOADED_AT, RESERVED, LoadTable
 
 RAW_TABLE_SCHEMA = T.StructType(
     [T.StructField("event_time", T.StringType())]
@@ -90,7 +90,8 @@ def land_responses(responses: DataFrame, table: LoadTable, quarantine_path: str,
                    first_load_id: int = 1) -> DataFrame:
     """Append every good response as one load of ``table``; quarantine the rest.
 
-    Returns one receipt per response: response_id, status ('appended' or 'quarantined'),
+    Hourly variables that the table lacks become new columns; two new names that differ only by
+    case are an error. Returns one receipt per response: response_id, status ('appended' or 'quarantined'),
     rows_written and load_seq (rank among appended responses in landed order).
     """
     classified = fp.classify(spread(responses)).checkpoint()  # parse every body once
@@ -105,7 +106,12 @@ def land_responses(responses: DataFrame, table: LoadTable, quarantine_path: str,
     carries = good.where(fp.carries_variable(good, "apparent_temperature")).limit(1).count() > 0
     if carries and "apparent_temperature" not in table.data_schema().names:
         table.add_columns([T.StructField("apparent_temperature", T.DoubleType())])
-    flat = fp.flatten(ranked, extra=("load_seq", "landed_at"))
+    schema = table.data_schema()
+    stored = {f.name: f.dataType.simpleString() for f in schema.fields}
+    new = [(n, stored.get(n, kind)) for n, kind in fp.new_variables(good, {"load_seq", "landed_at", *RESERVED})]
+    table.add_columns([T.StructField(n, T.DoubleType() if kind == "double" else T.StringType())
+                       for n, kind in new if n not in stored])
+    flat = fp.flatten(ranked, extra=("load_seq", "landed_at"), more=new)
     tagged = (flat.withColumn(LOAD_ID, F.col("load_seq") + F.lit(first_load_id - 1))
               .withColumn(LOADED_AT, F.col("landed_at"))
               .withColumn(LOAD_DATE, F.to_date(F.col("landed_at"))))

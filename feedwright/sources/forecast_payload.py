@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from feedwright.functions.casts import text_to_bigint, text_to_double
+from feedwright.functions.casts import DECIMAL_PATTERN, text_to_bigint, text_to_double
 from feedwright.functions.text import iso_utc_text
 
-# Hourly variables a response may carry, with their raw-table types, in raw column order.
+# Hourly variables every reading has a column for, with their raw-table types, in raw column order.
 HOURLY_VARIABLES = [
     ("temperature_2m", "double"),
     ("relative_humidity_2m", "bigint"),
@@ -25,11 +26,6 @@ HOURLY_VARIABLES = [
     ("apparent_temperature", "double"),
 ]
 
-BODY_SCHEMA = (
-    "latitude double, longitude double, timezone string, hourly struct<time array<string>, "
-    + ", ".join(f"{name} array<string>" for name, _ in HOURLY_VARIABLES) + ">"
-)
-
 FLAT_COLUMNS = (["response_id", "slot_index", "event_time"] + [n for n, _ in HOURLY_VARIABLES]
                 + ["latitude", "longitude", "timezone", "fetched_at"])
 
@@ -80,23 +76,53 @@ def good_responses(responses: DataFrame) -> DataFrame:
     return classify(responses).where(F.col("reason").isNull()).drop("reason")
 
 
-def flatten(good: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def new_variables(good: DataFrame, taken: set[str]) -> list[tuple[str, str]]:
+    """(name, type) of the hourly arrays that have no column yet, by name.
+
+    The type is double if every value is a number, else string. ``taken`` names columns that hold
+    something else, so no variable can be stored under them, in any case.
+    """
+    known = [name for name, _ in HOURLY_VARIABLES]
+    names = {n.lower() for n in [*taken, *known, *FLAT_COLUMNS, "time"]}
+    arrays = good.select(F.explode(F.map_filter(
+        F.from_json(_hourly_text(F.col("body")), "map<string,string>"),
+        lambda name, _: ~F.lower(name).isin(sorted(names)))).alias("name", "text"))
+    values = arrays.where(F.json_array_length("text").isNotNull()).select(
+        "name", F.from_json("text", "array<string>").alias("values"))
+    numeric = F.forall("values", lambda v: v.isNull() | v.rlike(DECIMAL_PATTERN))
+    found = values.groupBy("name").agg(F.bool_and(numeric).alias("numeric")).orderBy("name")
+    return [(r["name"], "double" if r["numeric"] else "string") for r in found.collect()]
+
+
+def _body_schema(variables: list[tuple[str, str]]) -> T.StructType:
+    arrays = [T.StructField(name, T.ArrayType(T.StringType())) for name in ["time", *(n for n, _ in variables)]]
+    return T.StructType([T.StructField("latitude", T.DoubleType()), T.StructField("longitude", T.DoubleType()),
+                         T.StructField("timezone", T.StringType()), T.StructField("hourly", T.StructType(arrays))])
+
+
+def _typed(cell: Column, kind: str) -> Column:
+    return {"double": text_to_double, "bigint": text_to_bigint}.get(kind, lambda c: c)(cell)
+
+
+def flatten(good: DataFrame, extra: tuple[str, ...] = (), more: list[tuple[str, str]] | None = None) -> DataFrame:
     """One raw reading per response and hourly slot (slot_index from 0).
 
     Coordinates and time zone are the body's (time zone 'UTC' when absent or null); the fetch
     time is the response's, as ISO text with a +00:00 offset. ``extra`` carries response
-    columns along (for example ``landed_at``).
+    columns along (for example ``landed_at``), and ``more`` lists further hourly variables to
+    read, as :func:`new_variables` returns them.
     """
+    variables = HOURLY_VARIABLES + (more or [])
     parsed = good.select("response_id", "fetched_at", *extra,
-                         F.from_json("body", BODY_SCHEMA).alias("p"))
+                         F.from_json("body", _body_schema(variables)).alias("p"))
     slots = parsed.select(
         "response_id", "fetched_at", *extra, "p",
         F.posexplode("p.hourly.time").alias("slot_index", "event_time"))
     idx = F.col("slot_index") + 1
     values = []
-    for name, kind in HOURLY_VARIABLES:
-        cell = F.try_element_at(F.col(f"p.hourly.{name}"), idx)
-        values.append((text_to_double(cell) if kind == "double" else text_to_bigint(cell)).alias(name))
+    for name, kind in variables:
+        cell = F.try_element_at(F.col("p.hourly").getField(name), idx)
+        values.append(_typed(cell, kind).alias(name))
     return slots.select(
         "response_id", F.col("slot_index").cast("int").alias("slot_index"),
         F.col("event_time").cast("string").alias("event_time"), *values,

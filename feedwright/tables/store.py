@@ -98,7 +98,7 @@ class LoadTable:
                 d.startswith(f"{LOAD_DATE}=") for d in fs.list_dirs(self.spark, self.path)):
             return self.spark.createDataFrame([], schema)
         return (self.spark.read.schema(schema).option("basePath", self.path)
-                .parquet(f"{self.path}/{LOAD_DATE}=*").select(*schema.names))
+                .parquet(f"{self.path}/{LOAD_DATE}=*").select(*map(quoted, schema.names)))
 
     def history(self) -> DataFrame:
         """One row per live load: load_id, loaded_at, row_count."""

@@ -81,3 +81,12 @@ def test_nanos(spark):
     assert got == dt.datetime(2026, 3, 1, 0, 40, 8, 716734)
     text = _one(spark, iso_utc_text(F.col("x")), dt.datetime(2026, 3, 1, 0, 0, 8, 5), "x timestamp")
     assert text == "2026-03-01T00:00:08.000005+00:00"
+
+
+def test_whole_number(spark):
+    from feedwright.functions.casts import whole_number
+    want = {"7": 7, "-7.00": -7, "+1.2e3": 1200, "1200e-2": 12, "0.0": 0, "-0e-5": 0, "9007199254740993.0": 9007199254740993,
+            "9223372036854775807.": 9223372036854775807, "9223372036854775808": None, "7.00000000000000000001": None,
+            "1e99999999999": None, "5e-1": None, "1e18": 10**18, "1e19": None, ".": None, "": None, "x": None, "00012": 12}
+    rows = spark.createDataFrame([(k,) for k in want], "text string").select("text", whole_number("text").alias("n")).collect()
+    assert {r.text: r.n for r in rows} == want

@@ -98,15 +98,15 @@ def test_staging_is_order_free_and_idempotent(spark, data_dir):
 
 def test_daily_row_by_hand(spark):
     # two hourly readings of one made-up place; the mart row worked out by hand
-    rows = [("2024-01-01T00:00", 2.1, 85, 5.2, 0.0, 1, 1013.0, 52.52, 13.41, "UTC", "2024-01-01T00:10:00+00:00", 1),
-            ("2024-01-01T01:00", 1.8, 88, 4.9, 0.1, 2, 1012.5, 52.52, 13.41, "UTC", "2024-01-01T00:10:00+00:00", 1)]
+    rows = [("2026-04-02T18:00", 19.5, 61, 11.25, 1.5, 61, 998.0, -33.875, 151.25, "UTC", "2026-04-02T17:45:00+00:00", 1),
+            ("2026-04-02T19:00", 16.0, 66, 14.5, 2.25, 3, 1001.0, -33.875, 151.25, "UTC", "2026-04-02T17:45:00+00:00", 1)]
     mart = daily_rollup(weather.stage_weather(_raw(spark, rows))).first()
-    assert (mart.max_temperature_2m, mart.min_temperature_2m) == (2.1, 1.8)
-    assert mart.avg_temperature_2m == pytest.approx(1.95) and mart.avg_humidity == 86.5
-    assert mart.max_wind_speed == 5.2 and mart.total_precipitation == 0.1
-    assert mart.avg_surface_pressure == 1012.75 and mart.hourly_records == 2
+    assert (mart.max_temperature_2m, mart.min_temperature_2m) == (19.5, 16.0)
+    assert mart.avg_temperature_2m == 17.75 and mart.avg_humidity == 63.5
+    assert mart.max_wind_speed == 14.5 and mart.total_precipitation == 3.75
+    assert mart.avg_surface_pressure == 999.5 and mart.hourly_records == 2
     kpi = headline_kpis(daily_rollup(weather.stage_weather(_raw(spark, rows)))).first()
-    assert kpi.mart_rows == 1 and kpi.total_precipitation == 0.1
+    assert kpi.mart_rows == 1 and kpi.total_precipitation == 3.75
 
 
 def test_checks_fail_on_dirty_rows(spark):
