@@ -120,4 +120,6 @@ def _finder(spark: SparkSession, items: list[tuple[int | None, str]], error_rate
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """(doc_id, item_id, distance): every benchmark item that a document contains, and how many edits it took."""
     found = with_leaks(read_documents(spark, sf_dir).select("doc_id", "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.item_id", "leak.distance")
+    # A plain explode would first filter on the size of leaks, and search every text a second time for that.
+    each = found.select("doc_id", F.explode_outer("leaks").alias("leak")).where("leak IS NOT NULL")
+    return each.select("doc_id", "leak.item_id", "leak.distance")
