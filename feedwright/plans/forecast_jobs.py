@@ -19,7 +19,7 @@ from feedwright.plans import weather
 from feedwright.session import run_dir
 from feedwright.sources import forecast_payload as fp
 from feedwright.sources.feed_tables import read_feed_table
-from feedwright.tables.store import LOAD_DATE, LOAD_ID, LOADED_AT, RESERVED, LoadTable
+from feedwright.tables.store import LOAD_DATE, LOAD_ID, LOADED_AT, LoadTable
 
 RAW_TABLE_SCHEMA = T.StructType(
     [T.StructField("event_time", T.StringType())]
@@ -90,8 +90,8 @@ def land_responses(responses: DataFrame, table: LoadTable, quarantine_path: str,
                    first_load_id: int = 1) -> DataFrame:
     """Append every good response as one load of ``table``; quarantine the rest.
 
-    Hourly variables that the table lacks become new columns; two new names that differ only by
-    case are an error. Returns one receipt per response: response_id, status ('appended' or 'quarantined'),
+    Hourly variables that the table lacks become new columns, under their exact names; one that is
+    named like a column of something else (latitude, say) becomes hourly_latitude. Returns one receipt per response: response_id, status ('appended' or 'quarantined'),
     rows_written and load_seq (rank among appended responses in landed order).
     """
     classified = fp.classify(spread(responses)).checkpoint()  # parse every body once
@@ -108,10 +108,13 @@ def land_responses(responses: DataFrame, table: LoadTable, quarantine_path: str,
         table.add_columns([T.StructField("apparent_temperature", T.DoubleType())])
     schema = table.data_schema()
     stored = {f.name: f.dataType.simpleString() for f in schema.fields}
-    new = [(n, stored.get(n, kind)) for n, kind in fp.new_variables(good, {"load_seq", "landed_at", *RESERVED})]
-    table.add_columns([T.StructField(n, T.DoubleType() if kind == "double" else T.StringType())
-                       for n, kind in new if n not in stored])
-    flat = fp.flatten(ranked, extra=("load_seq", "landed_at"), more=new)
+    new = [(n, f"hourly_{n}" if n in (*fp.FLAT_COLUMNS, "load_seq", "landed_at") else n, kind)
+           for n, kind in fp.new_variables(good)]
+    table.add_columns([T.StructField(column, T.DoubleType() if kind == "double" else T.StringType())
+                       for _, column, kind in new if column not in stored])
+    names = table.stored_names()
+    flat = fp.flatten(ranked, extra=("load_seq", "landed_at"),
+                      more=[(n, stored.get(column, kind), names[column]) for n, column, kind in new])
     tagged = (flat.withColumn(LOAD_ID, F.col("load_seq") + F.lit(first_load_id - 1))
               .withColumn(LOADED_AT, F.col("landed_at"))
               .withColumn(LOAD_DATE, F.to_date(F.col("landed_at"))))
@@ -141,6 +144,14 @@ def forecast_fetch_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def forecast_variable_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land every hourly variable as a column; tell since when and how completely each arrives."""
+    responses = _responses(spark, source_dir)
+    table, quarantine_path, _ = _warehouse_raw(spark)
+    land_responses(responses, table, quarantine_path)
+    return fp.variable_coverage(fp.good_responses(spread(responses)).checkpoint())
+
+
 def forecast_to_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Responses -> raw loads -> staging view -> daily mart table, read back."""
     table, quarantine_path, root = _warehouse_raw(spark)

@@ -8,13 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedwright.functions.casts import text_to_bigint, text_to_double
+from feedwright.functions.timeparse import strip_space
+from feedwright.ingest.upload_jobs import run_ingest
 from feedwright.operators import reports
 from feedwright.operators.rollup import daily_rollup, headline_kpis
 from feedwright.plans import weather
 from feedwright.session import run_dir
 from feedwright.sources.feed_tables import read_feed_table
+from feedwright.tables.store import LOAD_ID, LoadTable, quoted
 
 
 def _raw(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -35,6 +39,33 @@ def daily_weather_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     return mart
 
 
+def uploaded_readings(table: LoadTable) -> DataFrame:
+    """Raw readings of a table whose column types came from uploads: columns by exact name, absent ones NULL."""
+    names, rows = table.stored_names(), table.read()
+    numeric = {"bigint", "double"}
+
+    def cell(name: str):
+        if name not in names:
+            return F.lit(None).cast("string").alias(name)
+        column = F.col(quoted(names[name]))
+        if name in ("event_time", "fetched_at", "timezone") or rows.schema[names[name]].dataType.simpleString() in numeric:
+            return column.alias(name)
+        return strip_space(column.cast("string")).alias(name)
+
+    return rows.select(*[cell(name) for name in weather.RAW_COLUMNS], LOAD_ID)
+
+
+def weather_uploads_to_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Uploaded weather files -> raw loads -> staging view -> daily mart table, read back."""
+    root = run_dir(spark, "warehouse")
+    table = run_ingest(spark, read_feed_table(spark, source_dir, "upload_files"), root)["warehouse"].table("raw.weather_events")
+    if not table.exists():
+        table.create(T.StructType([T.StructField(name, T.StringType()) for name in weather.RAW_COLUMNS]))
+    raw = uploaded_readings(table)
+    staged = weather.register_staging_view(spark, raw)
+    return weather.build_daily_mart(staged, f"{root}/marts.db/{weather.MART_TABLE}")
+
+
 def _mart(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily_rollup(weather.stage_weather(_raw(spark, source_dir)))
 

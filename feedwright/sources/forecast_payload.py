@@ -76,19 +76,28 @@ def good_responses(responses: DataFrame) -> DataFrame:
     return classify(responses).where(F.col("reason").isNull()).drop("reason")
 
 
-def new_variables(good: DataFrame, taken: set[str]) -> list[tuple[str, str]]:
-    """(name, type) of the hourly arrays that have no column yet, by name.
-
-    The type is double if every value is a number, else string. ``taken`` names columns that hold
-    something else, so no variable can be stored under them, in any case.
-    """
-    known = [name for name, _ in HOURLY_VARIABLES]
-    names = {n.lower() for n in [*taken, *known, *FLAT_COLUMNS, "time"]}
-    arrays = good.select(F.explode(F.map_filter(
+def hourly_arrays(good: DataFrame, without: tuple[str, ...] = ()) -> DataFrame:
+    """(response_id, landed_at, name, values): each array under hourly but time, by its exact name."""
+    arrays = good.select("response_id", "landed_at", F.explode(F.map_filter(
         F.from_json(_hourly_text(F.col("body")), "map<string,string>"),
-        lambda name, _: ~F.lower(name).isin(sorted(names)))).alias("name", "text"))
-    values = arrays.where(F.json_array_length("text").isNotNull()).select(
-        "name", F.from_json("text", "array<string>").alias("values"))
+        lambda name, _: ~name.isin("time", *without))).alias("name", "text"))
+    return arrays.where(F.json_array_length("text").isNotNull()).select(
+        "response_id", "landed_at", "name", F.from_json("text", "array<string>").alias("values"))
+
+
+def variable_coverage(good: DataFrame) -> DataFrame:
+    """Per hourly variable: the first response with it, how many have it, and the slots with and without a value."""
+    slots = good.agg(F.sum(F.json_array_length(F.get_json_object("body", "$.hourly.time")))).first()[0] or 0
+    present = F.sum(F.size(F.filter("values", lambda v: v.isNotNull()))).cast("bigint")
+    return hourly_arrays(good).groupBy(F.col("name").alias("variable")).agg(
+        F.min_by("response_id", F.struct("landed_at", "response_id")).alias("first_response_id"),
+        F.count(F.lit(1)).alias("responses"), present.alias("readings"),
+        (F.lit(slots).cast("bigint") - present).alias("missing_readings"))
+
+
+def new_variables(good: DataFrame) -> list[tuple[str, str]]:
+    """(name, type) of the hourly arrays besides the usual ones; double if every value is a number, else string."""
+    values = hourly_arrays(good, tuple(name for name, _ in HOURLY_VARIABLES))
     numeric = F.forall("values", lambda v: v.isNull() | v.rlike(DECIMAL_PATTERN))
     found = values.groupBy("name").agg(F.bool_and(numeric).alias("numeric")).orderBy("name")
     return [(r["name"], "double" if r["numeric"] else "string") for r in found.collect()]
@@ -104,25 +113,29 @@ def _typed(cell: Column, kind: str) -> Column:
     return {"double": text_to_double, "bigint": text_to_bigint}.get(kind, lambda c: c)(cell)
 
 
-def flatten(good: DataFrame, extra: tuple[str, ...] = (), more: list[tuple[str, str]] | None = None) -> DataFrame:
+def flatten(good: DataFrame, extra: tuple[str, ...] = (), more: list[tuple[str, str, str]] | None = None) -> DataFrame:
     """One raw reading per response and hourly slot (slot_index from 0).
 
     Coordinates and time zone are the body's (time zone 'UTC' when absent or null); the fetch
     time is the response's, as ISO text with a +00:00 offset. ``extra`` carries response
     columns along (for example ``landed_at``), and ``more`` lists further hourly variables to
-    read, as :func:`new_variables` returns them.
+    read, as (name, type, output column).
     """
-    variables = HOURLY_VARIABLES + (more or [])
+    hourly = F.from_json(_hourly_text(F.col("body")), "map<string,string>")
+    others = [F.from_json(F.try_element_at(hourly, F.lit(name)), "array<string>").alias(f"__{i}")
+              for i, (name, _, _) in enumerate(more or [])]
     parsed = good.select("response_id", "fetched_at", *extra,
-                         F.from_json("body", _body_schema(variables)).alias("p"))
+                         F.from_json("body", _body_schema(HOURLY_VARIABLES)).alias("p"), *others)
     slots = parsed.select(
-        "response_id", "fetched_at", *extra, "p",
+        "response_id", "fetched_at", *extra, "p", *[f"__{i}" for i in range(len(others))],
         F.posexplode("p.hourly.time").alias("slot_index", "event_time"))
     idx = F.col("slot_index") + 1
     values = []
-    for name, kind in variables:
+    for name, kind in HOURLY_VARIABLES:
         cell = F.try_element_at(F.col("p.hourly").getField(name), idx)
         values.append(_typed(cell, kind).alias(name))
+    for i, (_, kind, column) in enumerate(more or []):
+        values.append(_typed(F.try_element_at(F.col(f"__{i}"), idx), kind).alias(column))
     return slots.select(
         "response_id", F.col("slot_index").cast("int").alias("slot_index"),
         F.col("event_time").cast("string").alias("event_time"), *values,

@@ -72,7 +72,7 @@ class LoadTable:
         row.coalesce(1).write.mode("append").parquet(self._schema_log)
 
     def create(self, schema: T.StructType) -> None:
-        """Create the table with the given data columns; names must differ beyond case."""
+        """Create the table with the given data columns, each named once."""
         check_names([f.name for f in schema.fields])
         if self.exists():
             raise FileExistsError(f"table {self.name} already exists")
@@ -89,16 +89,24 @@ class LoadTable:
 
     # -- reads --------------------------------------------------------------------------
     def full_schema(self) -> T.StructType:
-        return T.StructType(self.data_schema().fields + LOAD_FIELDS)
+        """Columns as the files have them: data columns under their stored names, then the load columns."""
+        data = self.data_schema()
+        names = stored_names(data.names)
+        return T.StructType([T.StructField(names[f.name], f.dataType) for f in data.fields] + LOAD_FIELDS)
+
+    def stored_names(self) -> dict[str, str]:
+        """The name under which :meth:`read` gives each data column (see :func:`stored_names`)."""
+        return stored_names(self.data_schema().names)
 
     def read(self) -> DataFrame:
-        """All rows, data columns in table order, then the load columns."""
+        """All rows, data columns in table order under their stored names, then the load columns.
+
+        A view over the result follows later appends of this session, once the table has rows.
+        """
         schema = self.full_schema()
-        if not fs.list_dirs(self.spark, self.path) or not any(
-                d.startswith(f"{LOAD_DATE}=") for d in fs.list_dirs(self.spark, self.path)):
+        if not any(d.startswith(f"{LOAD_DATE}=") for d in fs.list_dirs(self.spark, self.path)):
             return self.spark.createDataFrame([], schema)
-        return (self.spark.read.schema(schema).option("basePath", self.path)
-                .parquet(f"{self.path}/{LOAD_DATE}=*").select(*map(quoted, schema.names)))
+        return self.spark.read.schema(schema).parquet(self.path).select(*map(quoted, schema.names))
 
     def history(self) -> DataFrame:
         """One row per live load: load_id, loaded_at, row_count."""
@@ -113,9 +121,13 @@ class LoadTable:
         df = self.read()
         return as_of_load(df, load_id)
 
+    def last_load(self) -> tuple[int, dt.datetime | None]:
+        """The greatest load id and load time, (0, None) before the first load."""
+        top = self.read().agg(F.max(LOAD_ID), F.max(LOADED_AT)).first()
+        return int(top[0] or 0), top[1]
+
     def next_load_id(self) -> int:
-        top = self.read().agg(F.max(LOAD_ID)).first()[0]
-        return 1 if top is None else int(top) + 1
+        return self.last_load()[0] + 1
 
     # -- writes -------------------------------------------------------------------------
     def append(self, df: DataFrame, load_id: int, loaded_at: dt.datetime) -> int:
@@ -124,7 +136,7 @@ class LoadTable:
         The batch is aligned to the table by name: absent columns are NULL-padded and an
         unknown column is an error (evolve the table first).
         """
-        schema = self.data_schema()
+        schema = T.StructType(self.full_schema().fields[:-len(LOAD_FIELDS)])
         unknown = [c for c in df.columns if c not in schema.names]
         if unknown:
             raise ValueError(f"columns {unknown} are not in table {self.name}; add them first")
@@ -166,22 +178,39 @@ def write_loads(tagged: DataFrame, path: str) -> int:
     obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
     (tagged.observe(obs, F.count(F.lit(1)).alias("rows"))
      .write.mode("append").partitionBy(LOAD_DATE).parquet(path))
+    refresh_views(tagged.sparkSession)
     return int(obs.get.get("rows", 0))
 
 
+def refresh_views(spark: SparkSession) -> None:
+    """Let the session's temporary views list their files anew, so that they show what was appended."""
+    for view in spark.catalog.listTables():
+        if view.isTemporary:
+            spark.catalog.refreshTable(quoted(view.name))
+
+
 def check_names(names: list[str]) -> None:
-    """Refuse reserved names and names that differ only by case."""
-    reserved = [n for n in names if n in RESERVED]
-    if reserved:
-        raise ValueError(f"reserved column names {reserved}")
-    seen: dict[str, str] = {}
-    for n in names:
-        low = n.lower()
-        if low in seen and seen[low] != n:
-            raise ValueError(f"columns {seen[low]!r} and {n!r} differ only by case")
-        if low in seen:
-            raise ValueError(f"duplicate column {n!r}")
-        seen[low] = n
+    """Refuse a name that comes twice; names that differ by case are different names."""
+    twice = sorted({n for n in names if names.count(n) > 1})
+    if twice:
+        raise ValueError(f"duplicate columns {twice}")
+
+
+def stored_names(names: list[str]) -> dict[str, str]:
+    """Column names for files and DataFrames, where case doesn't count and load columns have their own.
+
+    A name keeps its text unless an earlier column or a load column took it in some case; it then
+    ends in ~2, ~3 and so on. Columns are only ever added at the end, so stored names never change.
+    """
+    taken, out = set(RESERVED), {}
+    for name in names:
+        stored, n = name, 1
+        while stored.lower() in taken:
+            n += 1
+            stored = f"{name}~{n}"
+        taken.add(stored.lower())
+        out[name] = stored
+    return out
 
 
 def load_history(df: DataFrame) -> DataFrame:

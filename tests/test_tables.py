@@ -35,7 +35,9 @@ def test_append_evolve_history(spark, scratch):
     with pytest.raises(KeyError):
         table.as_of_load(99)
     with pytest.raises(ValueError):
-        table.add_columns([T.StructField("Amount", T.DoubleType())])
+        table.add_columns([T.StructField("amount", T.DoubleType())])
+    table.add_columns([T.StructField("Amount", T.DoubleType())])  # another column: names compare exactly
+    assert table.read().where("`Amount~2` IS NULL AND amount = 1.0").count() == 2
     with pytest.raises(TableNotFound):
         LoadTable(spark, f"{scratch}/raw.db/missing").history()
 
