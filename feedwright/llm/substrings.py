@@ -61,12 +61,13 @@ def _send(block: list[Named], buckets: int) -> Iterator[pa.RecordBatch]:
     bucket, so no bucket gets more than one copy of a name from each block.
     """
     names, route, ids, places = (np.concatenate(c) for c in zip(*block))
-    order = np.argsort(names, kind="stable")
-    same = names[order][1:] == names[order][:-1]
+    bucket = ((route >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    # Names are told apart within their bucket only: equal ones in two buckets are different strings.
+    order = np.lexsort((names, bucket))
+    same = (names[order][1:] == names[order][:-1]) & (bucket[order][1:] == bucket[order][:-1])
     twin, many = np.zeros(len(names), bool), np.zeros(len(names), np.int64)
     twin[order[1:][same]] = True
     many[order[:-1][same]] = 1
-    bucket = ((route >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
     for own, sign in ((np.flatnonzero(~twin), 1), (np.flatnonzero(twin), -1)):
         key = bucket[own] if sign > 0 else -1 - (own * buckets // max(1, len(names)))
         own = own[np.argsort(key, kind="stable")]
@@ -187,7 +188,7 @@ def sample_places(texts: DataFrame, length: int, n_bytes: int) -> DataFrame:
         place = np.arange(len(row)) - offsets[row]
         own = np.flatnonzero(IN_COVER[place % PERIOD] & (np.arange(len(row)) + size <= offsets[row + 1]))
         names = spans(own, size)
-        # 40 bits besides the bucket are enough: a false repeat costs work, not correctness.
+        # 40 bits besides the bucket are enough: a false repeat within a bucket costs work, not correctness.
         return names & np.uint64((1 << 40) - 1), names, batch.column("doc_id").to_numpy()[row[own]], place[own]
 
     return repeated_places(texts, name, n_bytes * len(COVER) // PERIOD)

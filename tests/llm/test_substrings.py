@@ -1,9 +1,11 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from feedwright.llm import substrings
+from feedwright.llm.corpus import keyed_texts
 from feedwright.llm.substrings import COVER, PERIOD, drop_repeated_bytes
 from tests.llm.conftest import ODD_TEXTS
 
@@ -46,5 +48,17 @@ def test_equals_all_strings(documents, word_salad, monkeypatch, block, bucket):
     assert got == want
 
 
+def test_equal_names_in_other_buckets_are_no_repeats(documents):
+    def name(batch):
+        """Every text has the name 5; its first letter decides the bucket."""
+        ids = batch.column("doc_id").to_numpy()
+        route = np.array([0 if t.as_py()[:1] == b"a" else 2**63 for t in batch.column("text")], np.uint64)
+        return np.full(len(ids), 5, np.uint64), route, ids, np.zeros(len(ids), np.int64)
+
+    one, other = (keyed_texts(documents(rows), "doc_id", "text").coalesce(1) for rows in ([(1, "a"), (2, "b")], [(3, "b")]))
+    found = substrings.repeated_places(one.union(other), name, 2 * substrings.BUCKET)
+    assert sorted(r.doc_id for r in found.collect()) == [2, 3]
+
+
 def test_empty_table(documents):
     assert drop_repeated_bytes(documents([])).count() == 0
