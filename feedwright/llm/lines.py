@@ -1,13 +1,17 @@
 """Drop lines that many documents share, keeping each in one document.
 
-Two Bloom filters keep the shuffle small. Every task marks the hashes of its documents' lines in
-a once-seen filter, and in a twice-seen filter when the first has them already; merged over all
-tasks, the twice-seen filter holds every line of two or more documents. Only lines that it
-suspects are shuffled, under their full text, to count their documents and choose the keeper.
+A Bloom filter keeps the shuffle small. Lines are first counted by their hashes alone; the filter
+holds the hashes that enough documents have, so lines of a single document don't fill it. Where the
+hashes need more room than a task may hold, each range of them gets a filter and a pass of its own.
+Only lines that a filter suspects are shuffled, under their full text, to count their documents and
+choose the keeper.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -15,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from feedwright.llm.corpus import SPACES, buffers, keyed_texts, read_documents, saved
+from feedwright.llm.corpus import SPACES, discard, keyed_texts, read_documents, saved
 
-SEGMENT = 1 << 16  # bytes of a filter that are merged together
+SEGMENT = 1 << 16  # bytes of a filter that are filled together
 
 
 def line_keys(text: bytes, min_chars: int) -> list[bytes | None]:
@@ -27,73 +31,79 @@ def line_keys(text: bytes, min_chars: int) -> list[bytes | None]:
             else None for k in keys]
 
 
-def _bits(keys, n_bits: int) -> np.ndarray:
-    """Two filter positions for each key, one row a key."""
-    h = np.fromiter((xxhash.xxh64_intdigest(k) for k in keys), np.uint64)
-    return np.stack([h % np.uint64(n_bits), (h >> np.uint64(17)) * np.uint64(0x9E3779B97F4A7C15) % np.uint64(n_bits)], 1)
+def _hashes(keys) -> np.ndarray:
+    return np.fromiter((xxhash.xxh64_intdigest(k) for k in keys), np.uint64).view(np.int64)
 
 
-def _mark(once: np.ndarray, twice: np.ndarray, bits: np.ndarray) -> None:
-    """Add one document's distinct lines: bits that ``once`` has already go to ``twice``."""
-    at, bit = bits.ravel() >> np.uint64(3), np.left_shift(1, (bits.ravel() & np.uint64(7)).astype(np.uint8)).astype(np.uint8)
-    old = once[at] & bit
-    np.bitwise_or.at(twice, at, old)
-    np.bitwise_or.at(once, at, bit)
+def _bits(hashes: np.ndarray, n_bits: int) -> np.ndarray:
+    """Two positions in a segment of ``n_bits`` bits for each hash, one row a hash."""
+    h = hashes.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return np.stack([h >> np.uint64(40), h >> np.uint64(16) & np.uint64(0xFFFFFF)], 1).astype(np.int64) % n_bits
 
 
-def twice_seen(texts: DataFrame, min_chars: int, filter_bytes: int) -> np.ndarray:
-    """The twice-seen filter over all documents: a bitmap of ``filter_bytes`` bytes."""
-    def partial(batches):
-        once, twice = np.zeros(filter_bytes, np.uint8), np.zeros(filter_bytes, np.uint8)
-        for batch in batches:
-            for text in batch.column("text"):
-                if keys := set(line_keys(text.as_py(), min_chars)) - {None}:
-                    _mark(once, twice, _bits(keys, 8 * filter_bytes))
-        for i in range(0, filter_bytes, SEGMENT):
-            if once[i:i + SEGMENT].any():
-                yield pa.RecordBatch.from_pydict({"segment": [i // SEGMENT], "once": [once[i:i + SEGMENT].tobytes()],
-                                                  "twice": [twice[i:i + SEGMENT].tobytes()]})
-
-    def merge(batches):
-        """Fold a task's segments; a bit that two inputs have once is seen twice."""
-        found: dict[int, list[np.ndarray]] = {}
+def repeated_hashes(texts: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
+    """(hash): the hashes of lines that at least ``min_docs`` documents have."""
+    def hashes(batches):
         for batch in batches:
-            for row in batch.to_pylist():
-                once, twice = (np.frombuffer(row[c], np.uint8) for c in ("once", "twice"))
-                if row["segment"] in found:
-                    a, b = found[row["segment"]]
-                    found[row["segment"]] = [a | once, b | twice | (a & once)]
-                else:
-                    found[row["segment"]] = [once, twice]
-        for segment, (_, twice) in found.items():
-            yield pa.RecordBatch.from_pydict({"segment": [segment], "twice": [twice.tobytes()]})
-
-    merged = (texts.select("text").mapInArrow(partial, "segment long, once binary, twice binary")
-              .repartition("segment").mapInArrow(merge, "segment long, twice binary"))
-    out = np.zeros(filter_bytes, np.uint8)
-    for row in merged.toLocalIterator():  # filter_bytes in all, whatever the corpus
-        out[row.segment * SEGMENT:][:len(row.twice)] = np.frombuffer(row.twice, np.uint8)
-    return out
+            own = [_hashes(set(line_keys(text.as_py(), min_chars)) - {None}) for text in batch.column("text")]
+            yield pa.RecordBatch.from_pydict({"hash": np.concatenate([np.zeros(0, np.int64), *own])})
+
+    return (texts.select("text").mapInArrow(hashes, "hash long").groupBy("hash").agg(F.count("*").alias("n"))
+            .where(F.col("n") >= min_docs).select("hash"))
+
+
+def filter_segments(repeated: DataFrame, segments: int, size: int) -> DataFrame:
+    """(segment, bits): a Bloom filter of ``segments`` parts of ``size`` bytes, without those that stay empty."""
+    def fill(rows: pa.Table) -> pa.Table:
+        bits, at = np.zeros(size, np.uint8), _bits(rows["hash"].to_numpy(), 8 * size).ravel()
+        np.bitwise_or.at(bits, at >> 3, np.left_shift(1, at & 7).astype(np.uint8))
+        return pa.table({"segment": rows["segment"][:1], "bits": pa.array([bits.tobytes()])})
+
+    return (repeated.withColumn("segment", F.pmod("hash", F.lit(segments).cast("long")))
+            .groupBy("segment").applyInArrow(fill, "segment long, bits binary"))
+
+
+def suspected_lines(texts: DataFrame, min_chars: int, min_docs: int, filter_bytes: int) -> DataFrame:
+    """(doc_id, key): every line that ``min_docs`` documents have, and few others."""
+    repeated = saved(repeated_hashes(texts, min_chars, min_docs), "repeated-hashes")
+    size = min(SEGMENT, filter_bytes)
+    held = filter_bytes // size  # segments in a pass
+    passes = max(1, math.ceil(repeated.count() / filter_bytes))  # 8 bits a hash at least
+    segments = passes * held
+    filters = saved(filter_segments(repeated, segments, size), "line-filters")
+    discard(repeated)
+
+    def search(first: int) -> DataFrame:
+        bitmap = np.zeros(held * size, np.uint8)
+        for row in filters.where(F.col("segment").between(first, first + held - 1)).toLocalIterator():
+            bitmap[(row.segment - first) * size:][:size] = np.frombuffer(row.bits, np.uint8)
+        seen = texts.sparkSession.sparkContext.broadcast(bitmap)
+
+        def suspects(batches):
+            for batch in batches:
+                ids, keys = [], []
+                for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                    own = list(set(line_keys(text.as_py(), min_chars)) - {None})
+                    if own:
+                        hashes = _hashes(own)
+                        segment = hashes % segments - first
+                        here = (segment >= 0) & (segment < held)
+                        bits = np.where(here, segment, 0)[:, None] * (8 * size) + _bits(hashes, 8 * size)
+                        hit = here & (seen.value[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).all(1)
+                        keys += [k for k, h in zip(own, hit) if h]
+                        ids += [doc_id] * (len(keys) - len(ids))
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(keys, pa.binary())], ["doc_id", "key"])
+
+        return texts.mapInArrow(suspects, "doc_id long, key binary")
+
+    found = saved(reduce(DataFrame.unionAll, [search(n * held) for n in range(passes)]).distinct(), "suspected-lines")
+    discard(filters)
+    return found
 
 
 def shared_lines(texts: DataFrame, min_chars: int, min_docs: int, filter_bytes: int) -> DataFrame:
     """(doc_id, keys): for each document, the keys of the lines that it loses."""
-    spark = texts.sparkSession
-    seen = spark.sparkContext.broadcast(twice_seen(texts, min_chars, filter_bytes))
-
-    def suspects(batches):
-        for batch in batches:
-            ids, keys = [], []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                own = list(set(line_keys(text.as_py(), min_chars)) - {None})
-                if own:
-                    bits = _bits(own, 8 * filter_bytes)
-                    hit = (seen.value[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1).all(1)
-                    keys += [k for k, h in zip(own, hit) if h]
-                    ids += [doc_id] * (len(keys) - len(ids))
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(keys, pa.binary())], ["doc_id", "key"])
-
-    found = saved(texts.mapInArrow(suspects, "doc_id long, key binary").distinct(), "suspected-lines")
+    found = suspected_lines(texts, min_chars, min_docs, filter_bytes)
     # A key can be in a third of all documents: counts are summed before the shuffle, and the
     # join back spreads each key over several tasks.
     salts = 16
@@ -116,7 +126,7 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, f
     A null or empty text is one empty line. Rows with a null id stay unchanged and count for no
     key; rows that share an id count as one document and lose the same lines. An empty table gives
     an empty result. Input columns named n_lines or n_dropped are replaced. ``filter_bytes`` bounds the
-    filter that each task holds; a full filter only sends more lines to the exact count.
+    filter that each task holds; more shared lines than that take another pass over the texts.
     """
     lost = shared_lines(keyed_texts(docs, id_col, text_col), min_chars, min_docs, filter_bytes)
 

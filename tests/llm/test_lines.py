@@ -1,5 +1,6 @@
 from collections import defaultdict
 
+from feedwright.llm import lines
 from feedwright.llm.lines import drop_shared_lines
 from tests.llm.conftest import ODD_TEXTS
 
@@ -26,12 +27,26 @@ def test_equals_a_plain_count(documents, word_salad):
     rows = [(i, "\n".join([word_salad(i, 30), *(s.upper() + " \r" if i % 2 else s for s in shared[:i % 6]), "short"]))
             for i in range(40)]
     rows += [(100 + i, t) for i, t in enumerate(ODD_TEXTS)] + [(200 + i, "é" * 19 + "\n" + "é" * 20) for i in range(4)]
-    # A full filter suspects every line; the result must not change.
+    # A tiny filter takes several passes and suspects more lines; the result must not change.
     for filter_bytes in (1 << 16, 8):
         got = drop_shared_lines(documents(rows), filter_bytes=filter_bytes)
         assert got.columns == ["doc_id", "text", "row", "key", "n_lines", "n_dropped"]
         assert {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in got.collect()} == expected(rows)
 
 
+def test_lines_of_one_document_do_not_fill_the_filter(documents, word_salad, monkeypatch):
+    counts, saved = {}, lines.saved
+
+    def counted(df, label):
+        table = saved(df, label)
+        counts[label] = table.count()
+        return table
+
+    monkeypatch.setattr(lines, "saved", counted)
+    rows = [(i, "\n".join([word_salad(i * 100 + n, 9) for n in range(50)] + ["a line that all documents share"])) for i in range(40)]
+    drop_shared_lines(documents(rows), filter_bytes=64).count()
+    assert 40 <= counts["suspected-lines"] < 100  # of 2,040 lines
+
+
 def test_empty_table(documents):
     assert drop_shared_lines(documents([])).count() == 0
