@@ -27,6 +27,8 @@ RAW_PROBE_SCHEMA = ("event_time string, temperature_2m double, relative_humidity
                     "fetched_at string, _load_id bigint")
 # Touched-key lists are broadcast into joins only below this many keys.
 BROADCAST_KEYS_LIMIT = 1_000_000
+# A day with more rows is written as several files, each by a task of its own.
+ROWS_PER_FILE = 1_000_000
 
 
 def _probe(spark: SparkSession) -> DataFrame:
@@ -73,12 +75,15 @@ def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def _replace_days(df: DataFrame, path: str) -> None:
-    """Stage ``df`` then overwrite exactly its day partitions under ``path``."""
+    """Stage ``df`` then overwrite exactly its day partitions under ``path``, large days in several files."""
     spark = df.sparkSession
     staging = f"{path}/_staging/{uuid.uuid4().hex}"
     df.write.mode("overwrite").partitionBy("event_date").parquet(staging)
     staged = read_stored(spark, staging, df.schema)
-    (staged.repartition("event_date").write.mode("overwrite")
+    sizes = staged.groupBy(F.col("event_date").alias("__day")).agg(F.ceil(F.count(F.lit(1)) / ROWS_PER_FILE).alias("__files"))
+    slotted = (staged.join(F.broadcast(sizes), F.col("event_date").eqNullSafe(F.col("__day")))
+               .withColumn("__slot", F.pmod(F.xxhash64(*df.columns), F.col("__files"))))
+    (slotted.repartition("event_date", "__slot").select(*df.columns).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path))
     spark.catalog.refreshByPath(path)
     fs.delete_own(spark, staging)

@@ -6,7 +6,7 @@ import json
 from pyspark.sql import functions as F
 
 from feedwright.ingest import typed_batches, upload_jobs
-from feedwright.plans import forecast_jobs, weather
+from feedwright.plans import forecast_jobs, incremental, weather
 from feedwright.sources import forecast_payload as fp
 from feedwright.tables import maintenance
 from feedwright.tables.store import LoadTable
@@ -75,3 +75,21 @@ def test_typed_batches_keep_their_values(spark, scratch):
     assert [tuple(r)[1:] for r in report.orderBy("position").collect()] == [
         (1, "a", "int", 2, 1), (2, "b", "double", 2, 1), (3, "c", "string", 2, 1), (4, "d", "string", 2, 1), (5, "e", "string", 2, 0)]
     assert {tuple(r)[:5] for r in table.read().collect()} == {(1, None, "[1,2]", "1.50", "x"), (None, 2.5, None, None, "7")}
+
+
+def test_a_large_day_is_replaced_by_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(incremental, "ROWS_PER_FILE", 100, raising=False)
+    day = F.when(F.col("id") < 1000, F.lit("2026-05-01")).when(F.col("id") < 1050, F.lit("2026-05-02")).cast("date")
+    rows = spark.range(2050).select("id", day.alias("event_date"))  # the last thousand have no day
+    path = f"{scratch}/table"
+    # Tasks this small would be run as one.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        incremental._replace_days(rows, path)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    stored = incremental.read_stored(spark, path, rows.schema)
+    assert sorted(r.id for r in stored.collect()) == list(range(2050))
+    files = {r.event_date and str(r.event_date): r.n for r in stored.withColumn("file", F.input_file_name())
+             .groupBy("event_date").agg(F.countDistinct("file").alias("n")).collect()}
+    assert files["2026-05-01"] > 1 and files["2026-05-02"] == 1 and files[None] > 1
