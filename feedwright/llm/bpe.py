@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import lru_cache
 
 import ahocorasick
@@ -24,7 +25,11 @@ from feedwright.llm.corpus import read_documents
 
 #: How byte-level vocabularies of this kind split text before merging.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-MOST_WORDS = 400_000  # encoded words that a worker remembers
+#: The same for texts of Latin-1 characters alone, where explicit ranges are twice as fast.
+LETTERS, DIGITS, BLANKS = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼-¾", r" \t-\r\x85\xa0"
+LATIN_WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?[{DIGITS}]+| ?[^{BLANKS}{LETTERS}{DIGITS}]+"
+                         rf"|[{BLANKS}]+(?![^{BLANKS}])|[{BLANKS}]+")
+MOST_WORDS = 800_000  # encoded words that a worker remembers, of which half are those used last
 
 
 def byte_characters() -> dict[str, int]:
@@ -64,7 +69,8 @@ class BytePairs(dict):
         self.automaton.make_automaton()
         self.apart: dict[tuple[int, int], bool] = {}
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-        self.split = regex.compile(WORDS)
+        self.words = regex.compile(WORDS)
+        self.earlier: dict[str, bytes] = {}
         self.cut = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         # The offset table: where each id's bytes lie in one string of all tokens.
         by_id = {self.ids[i]: t for i, t in enumerate(tokens)} | {i: t.encode() for t, i in self.special.items()}
@@ -86,7 +92,18 @@ class BytePairs(dict):
             else:  # of equal merges, the one further left comes first
                 latest, right = right + 1, self.parts[right][0]
 
+    def split(self, text: str) -> list[str]:
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return self.words.findall(text)
+        return LATIN_WORDS.findall(text)
+
     def __missing__(self, word: str) -> bytes:
+        known = self.earlier.pop(word, None)
+        if known is not None:
+            self[word] = known
+            return known
         raw = word.encode()
         longest, sizes, shorter, apart = [0] * len(raw), self.sizes, self.shorter, self.apart
         for end, token in self.automaton.iter(raw.decode("latin-1")):
@@ -120,14 +137,15 @@ class BytePairs(dict):
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as int32 bytes."""
-        if len(self) > MOST_WORDS:
+        if len(self) > MOST_WORDS // 2:
+            self.earlier = dict(self)
             self.clear()
-        if len(self.apart) > 4 * MOST_WORDS:
+        if len(self.apart) > 2 * MOST_WORDS:
             self.apart.clear()
         if self.cut is None or not self.cut.search(text):
-            return b"".join([self[w] for w in self.split.findall(text)])
+            return b"".join([self[w] for w in self.split(text)])
         return b"".join(np.int32(self.special[part]).tobytes() if part in self.special
-                        else b"".join([self[w] for w in self.split.findall(part)]) for part in self.cut.split(text))
+                        else b"".join([self[w] for w in self.split(part)]) for part in self.cut.split(text))
 
     def decode(self, ids: np.ndarray) -> bytes:
         lengths = self.lengths[ids]
