@@ -15,6 +15,8 @@ import struct
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, compress, filterfalse
+from operator import not_
 
 import numpy as np
 import pyarrow as pa
@@ -72,40 +74,39 @@ class WordIds(dict):
         return self.split.findall(low)
 
     def learn(self, words: set[bytes]) -> None:
-        if len(self) > MOST_WORDS:
-            self.clear()
-            self.pieces.clear()
-        single, several, whole, pieces = [], [], [], self.pieces
-        for raw in words:
+        raws, pieces = list(words), self.pieces
+        low = b"\n".join(raws).decode("utf-8", "replace").lower().split("\n")
+        latin = list(map(LATIN, low))
+        several, whole = [], []
+        for raw, own in compress(zip(raws, low), map(not_, latin)):
             word = raw.decode("utf-8", "replace")
-            low = word.lower()
-            if LATIN(low):
-                single.append((raw, low))
-            elif (own := self.cut(word, low)) is None:
+            if (parts := self.cut(word, own)) is None:
                 whole.append((raw, word))
             else:
-                several.append((raw, own))
-        new = {p for _, p in single}.union(*(own for _, own in several))
-        new = [p for p in new if p not in pieces]
+                several.append((raw, parts))
+        single = list(compress(low, latin))
+        new = list(set(single).union(*(parts for _, parts in several)) - pieces.keys())
         if new:
             lines = [" ".join(new[i:i + TOGETHER]) for i in range(0, len(new), TOGETHER)]
             ids = np.concatenate([np.array(x.ids, "<u4") for x in self.library.encode_batch(lines, add_special_tokens=False)])
             stops, found = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist(), ids.tobytes()
-            pieces.update((p, found[a:b]) for p, a, b in zip(new, [0, *stops], stops))
-        self.update([(raw, pieces[p]) for raw, p in single])
-        self.update([(raw, b"".join([pieces[p] for p in own])) for raw, own in several])
+            pieces.update(zip(new, map(found.__getitem__, map(slice, [0, *stops], stops))))
+        self.update(zip(compress(raws, latin), map(pieces.__getitem__, single)))
+        self.update([(raw, b"".join([pieces[p] for p in parts])) for raw, parts in several])
         found = self.library.encode_batch([word for _, word in whole], add_special_tokens=False)
         self.update((raw, np.array(x.ids, "<u4").tobytes()) for (raw, _), x in zip(whole, found))
 
     def encode(self, texts: Iterable[bytes]) -> Iterator[bytes]:
         """Ids of each text; new words of all of them are learned together."""
         split = [text.split() for text in texts]
-        words = set().union(*split)
-        new = {w for w in words if w not in self}
+        if len(self) > MOST_WORDS:
+            self.clear()
+            self.pieces.clear()
+        new = set(filterfalse(self.__contains__, chain.from_iterable(split)))
         if new:
-            self.learn(words if len(self) > MOST_WORDS else new)
+            self.learn(new)
         for own in split:
-            yield b"".join([self[w] for w in own])
+            yield b"".join(map(self.__getitem__, own))
 
 
 @lru_cache(maxsize=1)
