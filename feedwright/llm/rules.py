@@ -8,6 +8,7 @@ as one ordered conditional expression in Spark.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -24,14 +25,19 @@ SYMBOLS, MARKS = b"#*$%&|<>", b"!?\"'()+,-./:;=@[\\]^_`{}~"
 PHRASE = 8  # words of a window that can repeat
 SLICE = 1 << 21
 
+def _share(part: str, whole: str) -> Callable[[], Column]:
+    """A ratio, null for texts that have nothing to divide by: Spark may compute it before it looks at other conditions."""
+    return lambda: F.try_divide(F.col(part), F.col(whole))
+
+
 #: What the rules' thresholds apply to.
 FEATURES = {
-    "symbols_per_word": lambda: F.col("n_symbols") / F.col("n_words"),
-    "marks_per_word": lambda: F.col("n_marks") / F.col("n_words"),
-    "upper_share": lambda: F.col("n_upper") / F.col("word_chars"),
-    "repeat_share": lambda: F.col("n_repeat_words") / F.col("n_words"),
-    "dup_line_share": lambda: F.col("n_dup_lines") / F.col("n_lines"),
-    "word_length": lambda: F.col("word_chars") / F.col("n_words"),
+    "symbols_per_word": _share("n_symbols", "n_words"),
+    "marks_per_word": _share("n_marks", "n_words"),
+    "upper_share": _share("n_upper", "word_chars"),
+    "repeat_share": _share("n_repeat_words", "n_words"),
+    "dup_line_share": _share("n_dup_lines", "n_lines"),
+    "word_length": _share("word_chars", "n_words"),
     "n_words": lambda: F.col("n_words").cast("double"),
 }
 

@@ -50,3 +50,10 @@ def test_held_out_documents(spark, data_dir):
 def test_no_labels(documents, spark):
     empty = spark.createDataFrame([], "doc_id long, quality int")
     assert train(documents([(1, "a b c")]), empty) == []
+
+
+def test_two_rules_on_one_feature_judge_texts_without_words(documents):
+    rules = [[("symbols_per_word", ">", 0.5), ("upper_share", "<=", 0.9)], [("symbols_per_word", "<=", 0.01), ("upper_share", ">", 0.2)]]
+    got = judge(documents([(i, " ".join(f"{t}{k}" for k in range(30)) if t and t.strip() else t)
+                            for i, t in enumerate([None, "", " \n", "word", "$$$", "LOUD"])]), rules).collect()
+    assert {r.row.doc_id: r.kept for r in got} == {0: False, 1: False, 2: False, 3: True, 4: False, 5: False}
