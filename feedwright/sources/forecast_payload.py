@@ -1,9 +1,9 @@
 """Forecast service responses: classify, set aside the bad ones, flatten the good ones.
 
 A good body is one JSON object with ``latitude``, ``longitude``, an optional ``timezone``
-and ``hourly``: parallel arrays ``time``, ``temperature_2m``, ... of equal length. Everything
-runs on Spark's JSON functions (no Python), one response per row, so the work spreads over
-the cluster with the responses.
+and ``hourly``: parallel arrays ``time``, ``temperature_2m``, ... of equal length. Whether a body is
+good is judged on Spark's VARIANT type, whose parser is strict; good bodies are read with its JSON
+functions. No Python runs, one response is one row, so the work spreads over the cluster with them.
 """
 
 from __future__ import annotations
@@ -36,33 +36,43 @@ def _hourly_text(body: Column) -> Column:
     return F.get_json_object(body, "$.hourly")
 
 
-def rejection_reason(status: Column, body: Column) -> Column:
-    """The first reason a response cannot be flattened, NULL for a good one.
+def _parsed(responses: DataFrame) -> DataFrame:
+    """``responses`` with ``__doc``, the body as a strictly parsed variant: NULL unless it is one complete JSON document.
 
-    http_error, empty, invalid_json (not one complete JSON object: wrapping the body in
-    brackets must give a one-element array, and it must be an object), no_hourly (hourly is
-    not an object or hourly.time is not an array), ragged (an array under hourly differs in
-    length from hourly.time). Missing variables, timezone or null elements are fine.
+    The parser stops after the first document and ignores the rest, so the body is parsed as the
+    first of two array elements, the second being its own hash: what follows the body must be read too.
+    A name that an object has twice counts with its last value.
     """
-    hourly = _hourly_text(body)
-    n_time = F.json_array_length(F.get_json_object(body, "$.hourly.time"))
-    lengths = F.transform(
-        F.json_object_keys(hourly),
-        lambda k: F.json_array_length(F.call_function("get_json_object", hourly,
-                                                     F.concat(F.lit("$."), k))))
-    ragged = F.exists(lengths, lambda n: n.isNotNull() & (n != n_time))
-    complete = (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1) & \
-        F.json_object_keys(body).isNotNull()
-    return (F.when(status != 200, F.lit("http_error"))
-            .when(body.isNull() | (F.regexp_replace(body, r"\s", "") == ""), F.lit("empty"))
-            .when(~F.coalesce(complete, F.lit(False)), F.lit("invalid_json"))
-            .when(F.json_object_keys(hourly).isNull() | n_time.isNull(), F.lit("no_hourly"))
-            .when(F.coalesce(ragged, F.lit(False)), F.lit("ragged")))
+    mark = F.xxhash64("body")
+    both = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), mark.cast("string"), F.lit("]")))
+    conf, key = responses.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
+    before = conf.get(key)
+    conf.set(key, "true")  # read when the expression is analysed, just below
+    try:
+        read = responses.withColumn("__both", both)
+    finally:
+        conf.set(key, before)
+    whole = (F.array_size(F.try_variant_get("__both", "$", "array<variant>")) == 2) & (F.try_variant_get("__both", "$[1]", "bigint") == mark)
+    return read.withColumn("__doc", F.when(whole, F.try_variant_get("__both", "$[0]", "variant"))).drop("__both")
 
 
 def classify(responses: DataFrame) -> DataFrame:
-    """Responses with a ``reason`` column (NULL when the response can be flattened)."""
-    return responses.withColumn("reason", rejection_reason(F.col("http_status"), F.col("body")))
+    """Responses with a ``reason``: the first one why a response cannot be flattened, NULL when it can.
+
+    http_error, empty, invalid_json (the body is not one complete JSON object), no_hourly (hourly is
+    not an object or hourly.time is not an array), ragged (an array under hourly, whatever its name,
+    differs in length from hourly.time). Missing variables, timezone or null elements are fine.
+    """
+    hourly = F.try_variant_get("__doc", "$.hourly", "map<string,variant>")
+    lengths = F.transform_values(hourly, lambda _, v: F.array_size(F.try_variant_get(v, "$", "array<variant>")))
+    read = _parsed(responses).withColumn("__lengths", lengths)
+    n_time = F.try_element_at("__lengths", F.lit("time"))
+    reason = (F.when(F.coalesce(F.col("http_status") != 200, F.lit(True)), F.lit("http_error"))
+              .when(F.col("body").isNull() | (F.regexp_replace("body", r"\s", "") == ""), F.lit("empty"))
+              .when(F.try_variant_get("__doc", "$", "map<string,variant>").isNull(), F.lit("invalid_json"))
+              .when(n_time.isNull(), F.lit("no_hourly"))
+              .when(F.exists(F.map_values("__lengths"), lambda n: n.isNotNull() & (n != n_time)), F.lit("ragged")))
+    return read.withColumn("reason", reason).drop("__doc", "__lengths")
 
 
 def quarantine(responses: DataFrame) -> DataFrame:

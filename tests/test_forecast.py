@@ -44,6 +44,33 @@ def test_reasons(spark):
                    6: "no_hourly", 7: "ragged", 8: None, 9: None, 10: "no_hourly"}
 
 
+def test_strict_reasons(spark):
+    """Made-up faulty bodies that a lenient parser would take."""
+    good = _body()
+
+    def with_hourly(**arrays):
+        doc = json.loads(good)
+        doc["hourly"].update(arrays)
+        return json.dumps(doc)
+
+    expected = {
+        good.replace('"', "'"): "invalid_json",
+        good.replace('"UTC"', '"U\nTC"'): "invalid_json",
+        good + "]": "invalid_json", good + "] [1": "invalid_json", good + "," + good: "invalid_json", good + good: "invalid_json",
+        "[" + good + "]": "invalid_json", good.replace("19.4", "NaN"): "invalid_json", "null": "invalid_json",
+        '{"a":' * 3000 + "1" + "}" * 3000: "invalid_json",
+        with_hourly(**{"soil.moisture": [1]}): "ragged", with_hourly(**{"a[0]": [1, 2, 3, 4]}): "ragged",
+        with_hourly(**{"it's": []}): "ragged", with_hourly(**{"$": [[1], 2]}): "ragged",
+        with_hourly(**{"soil.moisture": [1, None, 3], "a[0]": "text", "b": {"c": [1]}, "": None}): None,
+        "\n " + good + "\r\n": None, good.replace('"UTC"', '"\\ud800"'): None, good[:-1] + ', "timezone": "GMT"}': None,
+        good.replace('"hourly"', '"Hourly"'): "no_hourly",
+    }
+    got = {r.body: r.reason for r in fp.classify(_responses(spark, [(200, body) for body in expected])).collect()}
+    assert got == expected
+    nothing = fp.classify(_responses(spark, [(None, good), (200, None)])).orderBy("response_id").collect()
+    assert [r.reason for r in nothing] == ["http_error", "empty"]
+
+
 def test_flatten(spark):
     extra = json.loads(_body())
     extra["hourly"]["apparent_temperature"] = [17.2, None, 3.1]
