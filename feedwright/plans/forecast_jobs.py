@@ -87,9 +87,12 @@ def latest_response_per_location(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def land_responses(responses: DataFrame, table: LoadTable, quarantine_path: str,
-                   first_load_id: int = 1) -> DataFrame:
+                   first_load_id: int = 1, quarantine_mode: str = "append") -> DataFrame:
     """Append every good response as one load of ``table``; quarantine the rest.
 
+    Loads that the table has already are not written again, so a landing that stopped can be repeated
+    with the same ``first_load_id`` and a quarantine folder of its own that is overwritten.
+
     Hourly variables that the table lacks become new columns, under their exact names; one that is
     named like a column of something else (latitude, say) becomes hourly_latitude. Returns one receipt per response: response_id, status ('appended' or 'quarantined'),
     rows_written and load_seq (rank among appended responses in landed order).
@@ -98,7 +101,7 @@ def land_responses(responses: DataFrame, table: LoadTable, quarantine_path: str,
     (classified.where(F.col("reason").isNotNull())
      .select("response_id", "location_id", "fetched_at", "reason",
              F.length("body").cast("int").alias("body_chars"))
-     .write.mode("append").parquet(quarantine_path))
+     .write.mode(quarantine_mode).parquet(quarantine_path))
     good = classified.where(F.col("reason").isNull()).drop("reason")
     ranked = global_rank(good, landed_order(), "load_seq")
     if not table.exists():
@@ -118,7 +121,7 @@ def land_responses(responses: DataFrame, table: LoadTable, quarantine_path: str,
     tagged = (flat.withColumn(LOAD_ID, F.col("load_seq") + F.lit(first_load_id - 1))
               .withColumn(LOADED_AT, F.col("landed_at"))
               .withColumn(LOAD_DATE, F.to_date(F.col("landed_at"))))
-    table.append_tagged(tagged)
+    table.append_loads(tagged, ranked.select((F.col("load_seq") + F.lit(first_load_id - 1)).alias("load_id"), F.col("landed_at").alias("loaded_at")))
     counts = ranked.select("response_id", "load_seq",
                            F.json_array_length(F.get_json_object("body", "$.hourly.time"))
                            .cast("bigint").alias("slots"))

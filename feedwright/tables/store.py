@@ -5,6 +5,10 @@ and tags its rows with ``_load_id`` (increasing), ``_loaded_at`` and ``_load_dat
 ``_loaded_at``). The table's ordered column list lives beside the data in ``_schema_log``, an
 append-only Parquet log of schema versions (underscore folders are invisible to data scans).
 
+Every append also leaves a row in ``_load_log``, after its data: loads without rows are known from it,
+and an append under a load id that the table already has writes nothing. A job that stopped half-way
+can therefore be run again with the same load ids.
+
 Because rows carry their load, history is a ``groupBy``, an as-of read is a filter, and
 maintenance rewrites partitions with dynamic partition overwrite. Reads apply the logged
 schema, so files written before a column was added read NULL for it, with no footer merging
@@ -15,9 +19,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +33,8 @@ LOAD_FIELDS = [
     T.StructField(LOAD_DATE, T.DateType()),
 ]
 RESERVED = {LOAD_ID, LOADED_AT, LOAD_DATE}
+LOG_SCHEMA = T.StructType([T.StructField("load_id", T.LongType()), T.StructField("loaded_at", T.TimestampType()),
+                           T.StructField("row_count", T.LongType()), T.StructField("expired", T.BooleanType())])
 
 
 class TableNotFound(LookupError):
@@ -94,6 +99,9 @@ class LoadTable:
         names = stored_names(data.names)
         return T.StructType([T.StructField(names[f.name], f.dataType) for f in data.fields] + LOAD_FIELDS)
 
+    def _has_rows(self) -> bool:
+        return any(d.startswith(f"{LOAD_DATE}=") for d in fs.list_dirs(self.spark, self.path))
+
     def stored_names(self) -> dict[str, str]:
         """The name under which :meth:`read` gives each data column (see :func:`stored_names`)."""
         return stored_names(self.data_schema().names)
@@ -104,26 +112,42 @@ class LoadTable:
         A view over the result follows later appends of this session, once the table has rows.
         """
         schema = self.full_schema()
-        if not any(d.startswith(f"{LOAD_DATE}=") for d in fs.list_dirs(self.spark, self.path)):
+        if not self._has_rows():
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path).select(*map(quoted, schema.names))
 
+    @property
+    def _load_log(self) -> str:
+        return f"{self.path}/_load_log"
+
+    def load_log(self) -> DataFrame:
+        """One row per append in the order of ids: load_id, loaded_at, row_count as written, and whether it expired since."""
+        if not fs.exists(self.spark, self._load_log):
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+        log = self.spark.read.schema(LOG_SCHEMA).parquet(self._load_log)
+        return log.groupBy("load_id").agg(F.max("loaded_at").alias("loaded_at"), F.max("row_count").alias("row_count"),
+                                          F.bool_or("expired").alias("expired"))
+
+    def log_loads(self, loads: DataFrame) -> None:
+        """Add (load_id, loaded_at, row_count, expired) to the load log."""
+        loads.select(*[F.col(c.name).cast(c.dataType) for c in LOG_SCHEMA]).coalesce(1).write.mode("append").parquet(self._load_log)
+
     def history(self) -> DataFrame:
-        """One row per live load: load_id, loaded_at, row_count."""
+        """One row per live load: load_id, loaded_at, row_count; loads without rows included."""
         self.require()
-        return load_history(self.read())
-
-    def live_load_ids(self) -> DataFrame:
-        return self.read().where(F.col(LOAD_ID).isNotNull()).select(LOAD_ID).distinct()
+        empty = self.load_log().where("row_count = 0 AND NOT expired").select("load_id", "loaded_at", "row_count")
+        return load_history(self.read()).unionByName(empty)
 
     def as_of_load(self, load_id: int) -> DataFrame:
         """The table as it stood right after load ``load_id`` (an error if not a live load)."""
-        df = self.read()
-        return as_of_load(df, load_id)
+        if self.load_log().where(f"row_count = 0 AND NOT expired AND load_id = {int(load_id)}").count():
+            return up_to_load(self.read(), load_id)
+        return as_of_load(self.read(), load_id)
 
     def last_load(self) -> tuple[int, dt.datetime | None]:
         """The greatest load id and load time, (0, None) before the first load."""
-        top = self.read().agg(F.max(LOAD_ID), F.max(LOADED_AT)).first()
+        both = self.read().select(LOAD_ID, LOADED_AT).union(self.load_log().select("load_id", "loaded_at"))
+        top = both.agg(F.max(LOAD_ID), F.max(LOADED_AT)).first()
         return int(top[0] or 0), top[1]
 
     def next_load_id(self) -> int:
@@ -140,16 +164,39 @@ class LoadTable:
         unknown = [c for c in df.columns if c not in schema.names]
         if unknown:
             raise ValueError(f"columns {unknown} are not in table {self.name}; add them first")
-        aligned = align(df, schema)
-        tagged = (aligned.withColumn(LOAD_ID, F.lit(load_id).cast("bigint"))
-                  .withColumn(LOADED_AT, F.lit(utc(loaded_at)).cast("timestamp"))
-                  .withColumn(LOAD_DATE, F.to_date(F.col(LOADED_AT))))
-        return write_loads(tagged, self.path)
-
-    def append_tagged(self, tagged: DataFrame) -> int:
-        """Append rows that already carry their load columns (many loads in one write)."""
-        schema = self.full_schema()
-        return write_loads(align(tagged, schema), self.path)
+        at = F.lit(utc(loaded_at)).cast("timestamp")
+        tagged = (align(df, schema).withColumn(LOAD_ID, F.lit(load_id).cast("bigint"))
+                  .withColumn(LOADED_AT, at).withColumn(LOAD_DATE, F.to_date(F.col(LOADED_AT))))
+        load = self.spark.range(1).select(F.lit(load_id).cast("bigint").alias("load_id"), at.alias("loaded_at"))
+        return self.append_loads(tagged, load).first()["row_count"]
+
+    def append_tagged(self, tagged: DataFrame) -> DataFrame:
+        """Append rows that carry their load columns (many loads in one write); returns what :meth:`append_loads` does."""
+        loads = tagged.where(F.col(LOAD_ID).isNotNull()).groupBy(F.col(LOAD_ID).alias("load_id")).agg(F.max(LOADED_AT).alias("loaded_at"))
+        return self.append_loads(tagged, loads)
+
+    def append_loads(self, tagged: DataFrame, loads: DataFrame) -> DataFrame:
+        """Append the rows of ``loads`` (load_id, loaded_at) in one write; returns their rows of the load log.
+
+        ``tagged`` rows carry their load columns, and a load may have none. Loads that the table has
+        already are left as they are: those in the load log, and those whose rows were written by a
+        job that stopped before it logged them. Row counts are those of the stored rows.
+        """
+        rows = align(tagged, self.full_schema())
+        day = F.to_date("loaded_at")
+        first, last = loads.agg(F.min(day), F.max(day)).first()
+        touched = F.col(LOAD_DATE).between(F.lit(first), F.lit(last))  # so that only these partitions are read
+        if self._has_rows() or fs.exists(self.spark, self._load_log):
+            known = self.load_log().select("load_id").union(self.read().where(touched).select(LOAD_ID)).distinct()
+            known = known.join(loads, "load_id", "left_semi").select(F.col("load_id").alias(LOAD_ID)).checkpoint()
+            if not known.isEmpty():
+                rows = rows.join(known, LOAD_ID, "left_anti").select(*map(quoted, rows.columns))
+        rows.write.mode("append").partitionBy(LOAD_DATE).parquet(self.path)
+        refresh_views(self.spark)
+        counts = load_history(self.read().where(touched)).select("load_id", "row_count")
+        new = loads.join(self.load_log(), "load_id", "left_anti").join(counts, "load_id", "left")
+        self.log_loads(new.select("load_id", "loaded_at", F.coalesce("row_count", F.lit(0)).alias("row_count"), F.lit(False).alias("expired")))
+        return self.load_log().join(loads.select("load_id"), "load_id", "left_semi")
 
 
 def utc(moment: dt.datetime) -> dt.datetime:
@@ -173,15 +220,6 @@ def align(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def write_loads(tagged: DataFrame, path: str) -> int:
-    """Append load-tagged rows under ``path`` partitioned by day; returns rows written."""
-    obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-    (tagged.observe(obs, F.count(F.lit(1)).alias("rows"))
-     .write.mode("append").partitionBy(LOAD_DATE).parquet(path))
-    refresh_views(tagged.sparkSession)
-    return int(obs.get.get("rows", 0))
-
-
 def refresh_views(spark: SparkSession) -> None:
     """Let the session's temporary views list their files anew, so that they show what was appended."""
     for view in spark.catalog.listTables():
@@ -228,6 +266,10 @@ def as_of_load(df: DataFrame, load_id: int) -> DataFrame:
     found = df.where(F.col(LOAD_ID) == F.lit(load_id)).select(LOAD_ID).limit(1).count()
     if not found:
         raise KeyError(f"{load_id} is not a live load id of the table")
+    return up_to_load(df, load_id)
+
+
+def up_to_load(df: DataFrame, load_id: int) -> DataFrame:
     return df.where(F.col(LOAD_ID).isNull() | (F.col(LOAD_ID) <= F.lit(load_id)))
 
 

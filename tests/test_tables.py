@@ -30,8 +30,9 @@ def test_append_evolve_history(spark, scratch):
     assert rows.columns[:3] == ["event_id", "amount", "currency"]
     assert rows.where("currency is null").count() == 4
     hist = sorted((h.load_id, h.row_count) for h in table.history().collect())
-    assert hist == [(1, 2), (2, 2), (4, 1)]
-    assert table.as_of_load(2).count() == 4
+    assert hist == [(1, 2), (2, 2), (3, 0), (4, 1)]
+    assert table.append(df, 4, day) == 1 and table.read().count() == 5  # the table has load 4 already
+    assert table.as_of_load(2).count() == 4 and table.as_of_load(3).count() == 4
     with pytest.raises(KeyError):
         table.as_of_load(99)
     with pytest.raises(ValueError):
@@ -65,6 +66,20 @@ def test_compact_and_expire(spark, scratch):
     assert table.read().count() == 18
 
 
+def test_tables_and_loads_without_rows(spark, scratch):
+    table, none = _table(spark, scratch), "event_id string, amount double"
+    now = dt.datetime(2026, 5, 1)
+    assert table.history().count() == 0 and table.next_load_id() == 1
+    assert maintenance.compact(table) == [] and maintenance.expire(table, now) == 0
+    assert maintenance.sweep({"t": table}, now) == [("t", "ok", 0, 0, 0, 0)]
+    for i in range(3):
+        assert table.append(spark.createDataFrame([], none), i + 1, now + dt.timedelta(days=i)) == 0
+    assert [tuple(r) for r in table.history().select("load_id", "row_count").orderBy("load_id").collect()] == [(1, 0), (2, 0), (3, 0)]
+    assert table.next_load_id() == 4 and maintenance.compact(table) == []
+    assert maintenance.expire(table, dt.datetime(2026, 5, 9, 12)) == 2
+    assert [r.load_id for r in table.history().collect()] == [3]
+
+
 def test_listing_rules(spark):
     t = dt.datetime(2026, 3, 1)
     rows = [("/warehouse/raw.db/ev/_load_date=2026-03-01/part-0.parquet", 10, t, 5),
