@@ -7,17 +7,22 @@ from pyspark.sql import functions as F
 
 DAILY_KEYS = ["event_date", "latitude", "longitude"]
 
-# Sums run in exact decimal arithmetic to 12 places and are rounded to double once, so a mart row
-# does not depend on how rows were partitioned or in which order they were added: incremental
-# upkeep, streaming upkeep and a full rebuild give identical rows. What a value has beyond those
-# places (nothing at the feed's precision), and values that no decimal holds, are added as doubles.
-EXACT_TYPE = "decimal(38,12)"
+# Sums run in exact decimal arithmetic and are rounded to double at the end, so a mart row does not
+# depend on how rows were partitioned or in which order they were added: incremental upkeep, streaming
+# upkeep and a full rebuild give identical rows. Values up to 2**53 count to 12 places, and larger ones,
+# which are whole, up to 27 digits; both leave room for ten billion rows in a group. What a value has
+# beyond that (nothing at the feed's precision) is added as a double, which overflows to infinity.
+LARGEST_PLAIN = 2**53
 
 
 def exact_sum(name: str):
-    """Sum of a number column, exact in decimal, rounded once to double; NULL if none."""
-    exact = F.coalesce(F.col(name).try_cast(EXACT_TYPE), F.lit(0).cast(EXACT_TYPE))
-    return F.sum(exact).cast("double") + F.sum(F.col(name) - exact.cast("double"))
+    """Sum of a number column, exact in decimal, then rounded to double; NULL if none."""
+    value = F.col(name)
+    plain = value.between(-LARGEST_PLAIN, LARGEST_PLAIN)
+    small = F.coalesce(F.when(plain, value.try_cast("decimal(28,12)")), F.lit(0).cast("decimal(28,12)"))
+    large = F.coalesce(F.when(~plain, value.try_cast("decimal(27,0)")), F.lit(0).cast("decimal(27,0)"))
+    rest = value - small.cast("double") - large.cast("double")
+    return F.sum(small).cast("double") + F.sum(large).cast("double") + F.sum(rest)
 
 
 def exact_avg(name: str):

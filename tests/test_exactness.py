@@ -25,6 +25,19 @@ def test_sums_keep_small_and_infinite_values(spark):
     assert r[0] == pytest.approx(2e-13) and r[1] == float("inf") and r[2] is None
 
 
+def test_huge_values_add_up_in_any_order(spark):
+    rows = [(9e25, 2**63 - 1)] * 20 + [(0.1, 1), (-1e300, -2**63), (1e300, 0), (2.0**53 + 2, 5), (1e16, None)] * 3 + [(None, None)]
+    sums = set()
+    for order in (1, -1):
+        for parts in (1, 7):
+            df = spark.createDataFrame(rows[::order], "x double, n long").where("x IS NULL OR abs(x) < 1e299").repartition(parts)
+            sums.add(df.select(exact_sum("x"), exact_sum("n"), exact_avg("n")).first())
+    (x, n, mean), = sums
+    assert x == pytest.approx(1.8e27) and n == pytest.approx(20 * 2.0**63) and mean == pytest.approx(n / 26)
+    most = spark.createDataFrame([(1.7e308,)] * 3, "x double")
+    assert most.select(exact_sum("x")).first()[0] == float("inf")
+
+
 def test_nanoseconds_are_cut_not_rounded(spark):
     micros = [1_774_310_400_123_457, 1_780_000_000_999_999, -1, 0]
     df = spark.createDataFrame([(m, m * 1000 + 999) for m in micros], "m long, n long")
