@@ -34,6 +34,17 @@ def test_equals_a_plain_count(documents, word_salad):
         assert {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in got.collect()} == expected(rows)
 
 
+def test_lines_seen_twice_are_suspected_wherever_they_are(documents, word_salad, monkeypatch):
+    monkeypatch.setattr(lines, "LINES_SENT", 7)  # several messages a task
+    monkeypatch.setattr(lines, "LINES_IN_RANGE", 100)  # several ranges of hashes
+    shared = [word_salad(n, 9) for n in range(30)]
+    rows = [(i, "\n".join([word_salad(1000 + i, 9), shared[i % 30]])) for i in range(60)]
+    texts = lines.keyed_texts(documents(rows).repartition(5))
+    found = {(r.doc_id, bytes(r.key).decode()) for r in lines.suspected_lines(texts, 20, 1 << 20).collect()}
+    twice = {(i, shared[i % 30].lower()) for i in range(60)}
+    assert twice <= found and len(found) < len(twice) + 5
+
+
 def test_lines_of_one_document_do_not_fill_the_filter(documents, word_salad, monkeypatch):
     counts, saved = {}, lines.saved
 
