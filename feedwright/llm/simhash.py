@@ -66,7 +66,8 @@ def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     home, visits = _home_and_visits(F.col("word"))
     at_home = halves.select("half", home.alias("anchor"), F.col("fingerprint").alias("f"), F.col("id").alias("a"))
     visitors = halves.select("half", F.explode(visits).alias("anchor"), F.col("fingerprint").alias("g"), F.col("id").alias("b"))
-    return at_home.join(visitors, (at_home.half == visitors.half) & (at_home.anchor == visitors.anchor) & (F.col("f") < F.col("g"))
+    # Spark takes visitors for no larger than prints, though they have up to 32 rows for each, and would broadcast them.
+    return at_home.join(visitors.hint("merge"), (at_home.half == visitors.half) & (at_home.anchor == visitors.anchor) & (F.col("f") < F.col("g"))
                         & (F.bit_count(F.col("f").bitwiseXOR(F.col("g"))) <= max_bits)).select("a", "b")
 
 

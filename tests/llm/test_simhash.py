@@ -53,6 +53,13 @@ def test_every_close_pair_is_found(spark):
         assert {(min(r), max(r)) for r in linked_fingerprints(table, bits).collect()} == want
 
 
+def test_visits_are_shuffled_and_never_broadcast(spark, scratch, capsys):
+    spark.range(100).selectExpr("xxhash64(id) AS fingerprint", "id").write.parquet(scratch)
+    linked_fingerprints(spark.read.parquet(scratch), 2).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(0, 40)] + [(100, 90), (90, 100), (7, 7), (None, 3)]
     got = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
