@@ -191,7 +191,8 @@ class LoadTable:
             known = known.join(loads, "load_id", "left_semi").select(F.col("load_id").alias(LOAD_ID)).checkpoint()
             if not known.isEmpty():
                 rows = rows.join(known, LOAD_ID, "left_anti").select(*map(quoted, rows.columns))
-        rows.write.mode("append").partitionBy(LOAD_DATE).parquet(self.path)
+        # A task sorts its rows by day before it writes them, so days are dealt out in shares of bounded size.
+        rows.hint("rebalance", F.col(LOAD_DATE)).write.mode("append").partitionBy(LOAD_DATE).parquet(self.path)
         refresh_views(self.spark)
         counts = load_history(self.read().where(touched)).select("load_id", "row_count")
         new = loads.join(self.load_log(), "load_id", "left_anti").join(counts, "load_id", "left")

@@ -102,3 +102,10 @@ def test_listing_rules(spark):
     assert cand[("raw.ev", "2026-03-01")].planned_files == 1 and cand[("raw.ev", None)].small_files == 2
     assert {r.table_name for r in listing.namespace_tables(df, "raw").collect()} == {"ev"}
     assert listing.namespace_tables(df, "nothing").count() == 0
+
+
+def test_rows_of_a_day_are_dealt_out_before_they_are_written(spark, scratch):
+    table = _table(spark, scratch)
+    rows = spark.range(0, 600, 1, 6).selectExpr("string(id) AS event_id", "double(id) AS amount")
+    assert table.append(rows, 1, dt.datetime(2026, 3, 1)) == 600
+    assert maintenance.partition_files(table).count() == 1
