@@ -130,7 +130,8 @@ class LoadTable:
 
     def log_loads(self, loads: DataFrame) -> None:
         """Add (load_id, loaded_at, row_count, expired) to the load log."""
-        loads.select(*[F.col(c.name).cast(c.dataType) for c in LOG_SCHEMA]).coalesce(1).write.mode("append").parquet(self._load_log)
+        # Not coalesce: the one task that writes the file would also compute ``loads``.
+        loads.select(*[F.col(c.name).cast(c.dataType) for c in LOG_SCHEMA]).repartition(1).write.mode("append").parquet(self._load_log)
 
     def history(self) -> DataFrame:
         """One row per live load: load_id, loaded_at, row_count; loads without rows included."""

@@ -3,6 +3,8 @@
 import datetime as dt
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedwright.sources import listing
@@ -109,3 +111,11 @@ def test_rows_of_a_day_are_dealt_out_before_they_are_written(spark, scratch):
     rows = spark.range(0, 600, 1, 6).selectExpr("string(id) AS event_id", "double(id) AS amount")
     assert table.append(rows, 1, dt.datetime(2026, 3, 1)) == 600
     assert maintenance.partition_files(table).count() == 1
+
+
+def test_logging_loads_leaves_their_computation_spread(spark, scratch):
+    task = F.udf(lambda: TaskContext.get().partitionId(), "bigint").asNondeterministic()
+    table = LoadTable(spark, f"{scratch}/t")
+    table.log_loads(spark.range(0, 4, 1, 4).select(F.col("id").alias("load_id"), F.lit("2026-04-01").alias("loaded_at"),
+                                                   task().alias("row_count"), F.lit(False).alias("expired")))
+    assert {r["row_count"] for r in table.load_log().collect()} == {0, 1, 2, 3}
