@@ -93,3 +93,27 @@ def test_a_large_day_is_replaced_by_several_tasks(spark, scratch, monkeypatch):
     files = {r.event_date and str(r.event_date): r.n for r in stored.withColumn("file", F.input_file_name())
              .groupBy("event_date").agg(F.countDistinct("file").alias("n")).collect()}
     assert files["2026-05-01"] > 1 and files["2026-05-02"] == 1 and files[None] > 1
+
+
+def test_compaction_reads_each_small_file_once(spark, scratch):
+    """Rows are counted while they are rewritten, not in a pass of their own."""
+    seen = spark.sparkContext.accumulator(0)
+
+    class Watched(LoadTable):
+        def read(self):
+            def tally(batches):
+                for batch in batches:
+                    seen.add(batch.num_rows)
+                    yield batch
+            rows = super().read()
+            return rows.mapInArrow(tally, rows.schema)
+
+    table = Watched(spark, f"{scratch}/t")
+    rows = spark.range(10).select(F.col("id").alias("n"))
+    table.create(rows.schema)
+    for load in (1, 2, 3):
+        table.append(rows, load, DAY)
+    before = seen.value
+    assert [r["files_after"] for r in maintenance.compact(table)] == [1]
+    assert seen.value - before == 30
+    assert LoadTable(spark, table.path).read().count() == 30
