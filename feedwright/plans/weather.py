@@ -2,7 +2,8 @@
 
 Every step is a DataFrame transform, so the whole chain is one Catalyst plan: the null filter
 and the column projection reach the Parquet scan, and the only exchanges are the latest-fetch
-window (keyed by slot and place) and the daily aggregate (keyed by day and place). Keeping
+window (keyed by slot and place) and the daily aggregate (keyed by day and place). Rows are dealt
+out by slot and place before they are sorted: a scan task can hold tens of millions of them. Keeping
 the window keyed by slot rather than by day spreads a dominant place over its slots, and
 the aggregate's partial step absorbs that place again before the second shuffle.
 """
@@ -107,7 +108,9 @@ def stage_weather(raw: DataFrame, keep_tiebreak: bool = False) -> DataFrame:
         raw = raw.withColumn("_load_id", F.lit(None).cast("bigint"))
     typed = typed_projection(spread(raw_null_filter(raw)), keep=("_load_id", "event_time")).withColumnRenamed(
         "event_time", "_slot_text")
-    latest = latest_per_key(typed, SLOT_KEYS, winner_order(True, "_slot_text"))
+    # The window takes over this partitioning by a hash, but not one by floating-point columns themselves.
+    dealt = typed.withColumn("__place", F.xxhash64("latitude", "longitude")).repartition("event_ts", "__place")
+    latest = latest_per_key(dealt, [*SLOT_KEYS, "__place"], winner_order(True, "_slot_text"))
     out = keyed(latest)
     return out.select(*STAGED_COLUMNS, *(TIEBREAK_COLUMNS if keep_tiebreak else []))
 

@@ -122,3 +122,15 @@ def test_checks_fail_on_dirty_rows(spark):
     assert res[("staging", "event_id", "unique")].passed
     fails = {r.failed_check for r in weather.failure_rows(raw).collect()}
     assert fails == {"raw_event_time", "staging_event_ts"}
+
+
+def test_rows_are_dealt_out_once_before_they_are_sorted(spark, scratch, capsys):
+    """A scan task can hold far more rows than one sort should; places are floating-point keys, made up here."""
+    rows = spark.range(0, 100, 1, 64).selectExpr("'2026-03-01T09:00' AS event_time", "IF(id % 2 = 0, 0.0D, -0.0D) AS latitude",
+                                                 "double('NaN') AS longitude", "string(NULL) AS fetched_at")
+    rows.write.mode("overwrite").parquet(scratch)
+    staged = weather.stage_weather(spark.read.parquet(scratch))
+    staged.explain()
+    below = capsys.readouterr().out.split("Exchange hashpartitioning")
+    assert len(below) == 2 and "Sort [" not in below[1]
+    assert staged.count() == 1
