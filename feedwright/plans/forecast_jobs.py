@@ -152,7 +152,7 @@ def forecast_variable_coverage(spark: SparkSession, source_dir: str) -> DataFram
     responses = _responses(spark, source_dir)
     table, quarantine_path, _ = _warehouse_raw(spark)
     land_responses(responses, table, quarantine_path)
-    return fp.variable_coverage(fp.good_responses(spread(responses)).checkpoint())
+    return fp.variable_coverage(fp.good_responses(spread(responses)))
 
 
 def forecast_to_mart(spark: SparkSession, source_dir: str) -> DataFrame:

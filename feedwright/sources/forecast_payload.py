@@ -77,13 +77,14 @@ def classify(responses: DataFrame) -> DataFrame:
 
 def quarantine(responses: DataFrame) -> DataFrame:
     """Responses set aside, with their reason and body length in characters."""
-    return (classify(responses).where(F.col("reason").isNotNull())
-            .select("response_id", "location_id", "fetched_at", "reason",
-                    F.length("body").cast("int").alias("body_chars")))
+    judged = classify(responses).select("response_id", "location_id", "fetched_at", "reason",
+                                        F.length("body").cast("int").alias("body_chars"))
+    return judged.checkpoint().where(F.col("reason").isNotNull())
 
 
 def good_responses(responses: DataFrame) -> DataFrame:
-    return classify(responses).where(F.col("reason").isNull()).drop("reason")
+    """Responses that can be flattened; checkpointed, as a filter by reason would parse a body again for each condition."""
+    return classify(responses).checkpoint().where(F.col("reason").isNull()).drop("reason")
 
 
 def hourly_arrays(good: DataFrame, without: tuple[str, ...] = ()) -> DataFrame:

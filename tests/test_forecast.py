@@ -125,3 +125,10 @@ def test_new_hourly_variables_become_columns(spark, scratch):
     assert [r["dew_point_2m"] for r in rows] == [8.5, None, 9.0] + [None] * 4 + [4.25, 5.0] + [None] * 3
     assert [r["sky.state"] for r in rows[:4]] == ["clear", "7", None, None]
     assert {r["latitude"] for r in rows} == {-33.875}
+
+
+def test_each_body_is_parsed_once(spark):
+    responses = _responses(spark, [(200, _body()), (503, "busy"), (200, "{")])
+    for found, ids in ((fp.good_responses(responses), [1]), (fp.quarantine(responses), [2, 3])):
+        assert "parseJson" not in found._jdf.queryExecution().optimizedPlan().toString()  # parsed before the filter
+        assert sorted(r.response_id for r in found.collect()) == ids
