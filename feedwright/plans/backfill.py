@@ -28,7 +28,8 @@ def fillings(raw: DataFrame, responses: DataFrame) -> DataFrame:
         "missing_hour", F.date_trunc("hour", parse_slot_time("event_time")).cast("timestamp_ntz"))
     keys = [*PLACE, "missing_hour"]
     newest = [F.col(c).desc() for c in ("fetched_at", "landed_at", "response_id", "slot_index")]
-    return latest_per_key(readings.dropna(subset=keys), keys, newest).join(hours, keys, "left_semi")
+    # Joined first: ranking sorts what it gets, and most readings are of hours that aren't missing.
+    return latest_per_key(readings.dropna(subset=keys).join(hours, keys, "left_semi"), keys, newest)
 
 
 def backfill(table: LoadTable, responses: DataFrame, loaded_at: dt.datetime) -> DataFrame:
